@@ -117,7 +117,6 @@ def nearest_features(
     y: str,
     edges: DataFrame,
     fid: str,
-    base_cells: int = 64,
     max_levels: int = 64,
 ) -> DataFrame:
     """(keys..., fid, distance): nearest feature boundary of each point, ties to the lowest ``fid``.
@@ -132,8 +131,11 @@ def nearest_features(
     ).limit(0)
     if not ext["n"]:
         return out_schema
-    span = max(ext["xmax"] - ext["xmin"], ext["ymax"] - ext["ymin"], 1e-6)
-    cell = span / base_cells
+    wx = max(ext["xmax"] - ext["xmin"], 1e-6)
+    wy = max(ext["ymax"] - ext["ymin"], 1e-6)
+    span = max(wx, wy)
+    # about one edge per cell at the first level, never finer than span / 4096
+    cell = max(math.sqrt(wx * wy / ext["n"]), span / 4096.0)
     todo = points.select(*keys, F.col(x).alias("_px"), F.col(y).alias("_py")).where(
         F.col("_px").isNotNull() & F.col("_py").isNotNull()
     )
@@ -175,16 +177,15 @@ def nearest_features(
             ).alias("_best"),
         )
         best = cand.groupBy(*keys).agg(F.min("_best").alias("_best"))
-        found = best.where(F.col("_best.d") <= F.lit(c)).select(
+        # every edge within distance c of the point lies in its 3 x 3 block, so a
+        # candidate nearer than c is the true nearest
+        found = best.where(F.col("_best.d") < F.lit(c)).select(
             *keys, F.col("_best.f").alias(fid), F.col("_best.d").alias("distance")
-        )
+        ).checkpoint()
         results.append(found)
-        todo = todo.join(found.select(*keys), keys, "left_anti")
-        # The whole layer lies within one cell of every point once the cell is
-        # larger than the layer span plus the point's offset; stop when nothing is left.
+        todo = todo.join(found.select(*keys), keys, "left_anti").checkpoint()
         if todo.isEmpty():
             break
-        todo = todo.checkpoint()
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

@@ -36,22 +36,37 @@ def quarantined_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("reason", quarantine_reason(snapshots)).where(F.col("reason").isNotNull())
 
 
-def tile_panel(snapshots: DataFrame, districts: DataFrame, sheets: DataFrame) -> DataFrame:
-    """One row per (tile, year): the latest valid delivery, its district and the district indicators."""
+def tile_panel_from(snapshots: DataFrame, assigned: DataFrame, indicators: DataFrame) -> DataFrame:
+    """One row per (tile, year): the latest valid delivery, its district and the district indicators.
+
+    ``assigned`` is the district assignment keyed by (tile, year); ``indicators``
+    the cleaned district table.  Both joins are on small or co-partitioned keys:
+    the assignment shares the (tile, year) grouping of the deliveries, and the
+    indicator table is bounded by districts x years, so the planner broadcasts it.
+    """
     latest = latest_delivery(valid_snapshots(snapshots), ["tile", "year"], SNAPSHOT_COLUMNS)
-    assigned = assign_tiles(snapshots, districts).select("tile", "year", "district_number")
-    indicators = clean_indicator_table(sheets).withColumnRenamed("district", "district_number")
-    p = latest.join(assigned, ["tile", "year"], "left").join(indicators, ["year", "district_number"], "left")
+    a = assigned.select("tile", "year", "district_number")
+    ind = indicators.withColumnRenamed("district", "district_number")
+    p = latest.join(a, ["tile", "year"], "left").join(ind, ["year", "district_number"], "left")
     return p.select(*PANEL_COLUMNS)
 
 
+def tile_panel(snapshots: DataFrame, districts: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The panel from raw deliveries, border layer and statistics sheets."""
+    return tile_panel_from(snapshots, assign_tiles(snapshots, districts), clean_indicator_table(sheets))
+
+
 def build_tile_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tile-by-year panel with district numbers and the seven district series."""
-    return tile_panel(
-        read_table(spark, data_dir, "tile_snapshots"),
-        read_table(spark, data_dir, "districts"),
-        read_table(spark, data_dir, "indicator_sheets"),
-    )
+    from heliotile.plans.inputs import Inputs
+
+    return Inputs(spark, data_dir, materialize_shared=False).panel
+
+
+def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    from heliotile.plans.inputs import Inputs
+
+    return Inputs(spark, data_dir).panel
 
 
 def run_build_tile_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +109,7 @@ def with_area_lag(panel: DataFrame, key: str = "tile", time: str = "year", col:
 
 
 def tile_area_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = build_tile_panel(spark, data_dir).select("tile", "year", "panel_area_m2")
+    p = _panel(spark, data_dir).select("tile", "year", "panel_area_m2")
     return with_area_lag(p).select("tile", "year", F.col("lag_year").cast("int"), "panel_area_lag1")
 
 
@@ -107,7 +122,7 @@ def tile_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_tiles(spark: SparkSession, data_dir: str, before: int = 2020, after: int = 2022) -> DataFrame:
     """Panel rows of year ``after`` whose tile has no row in year ``before``."""
-    p = build_tile_panel(spark, data_dir)
+    p = _panel(spark, data_dir)
     prior = p.where(F.col("year") == before).select("tile")
     return p.where(F.col("year") == after).join(prior, "tile", "left_anti").select(
         "tile", "year", "total_rooftops", "panel_area_m2", "district_number"
@@ -116,7 +131,7 @@ def new_tiles(spark: SparkSession, data_dir: str, before: int = 2020, after: int
 
 def balanced_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of tiles observed in every distinct panel year (relational division)."""
-    p = build_tile_panel(spark, data_dir).select("tile", "year", "panel_area_m2")
+    p = _panel(spark, data_dir).select("tile", "year", "panel_area_m2")
     per_tile = p.groupBy("tile").agg(F.count_distinct("year").alias("_n"))
     total = p.agg(F.count_distinct("year").alias("_n"))
     full = per_tile.join(F.broadcast(total), "_n").select("tile")
@@ -125,7 +140,7 @@ def balanced_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def require_period_tiles(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """Tiles with no panel row in ``year``, with their row count and year span."""
-    p = build_tile_panel(spark, data_dir)
+    p = _panel(spark, data_dir)
     g = p.groupBy("tile").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("year").alias("first_year"),
@@ -159,7 +174,7 @@ def panel_filter(
 ) -> DataFrame:
     years = [2018, 2020, 2022] if years is None else years
     districts = [f"{d:02d}" for d in range(1, 10)] if districts is None else districts
-    return filter_panel(build_tile_panel(spark, data_dir), years, districts, status).select(
+    return filter_panel(_panel(spark, data_dir), years, districts, status).select(
         "tile", "year", "district_number", "panel_area_m2"
     )
 
@@ -182,7 +197,7 @@ def approx_area_quantiles(
     spark: SparkSession, data_dir: str, probs: tuple[float, ...] = (0.5, 0.9, 0.99, 0.995), accuracy: int = 10000
 ) -> DataFrame:
     """Per year, approximate quantiles of panel area (rank error at most n / accuracy)."""
-    p = build_tile_panel(spark, data_dir).where(F.col("panel_area_m2").isNotNull())
+    p = _panel(spark, data_dir).where(F.col("panel_area_m2").isNotNull())
     g = p.groupBy("year").agg(F.percentile_approx("panel_area_m2", list(probs), accuracy).alias("_v"))
     return g.select(
         "year",
@@ -192,7 +207,7 @@ def approx_area_quantiles(
 
 def district_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district and year: roof and panel totals and tile means of population, unemployment and age."""
-    p = build_tile_panel(spark, data_dir)
+    p = _panel(spark, data_dir)
     return p.groupBy("district_number", "year").agg(
         F.count(F.lit(1)).alias("tiles"),
         F.coalesce(F.sum("total_rooftops"), F.lit(0)).cast("bigint").alias("total_rooftops"),
@@ -231,7 +246,7 @@ def yearly_dense_panel(spark: SparkSession, data_dir: str, start: int = 2003, en
     """Every tile and calendar year in [start, end]; gaps filled on the line between the nearest
     known values of the same tile, edges by the nearest known value."""
     cols = ["panel_area_m2", "unemployment_rate", "average_age", "total_population"]
-    p = build_tile_panel(spark, data_dir).select("tile", "year", *cols)
+    p = _panel(spark, data_dir).select("tile", "year", *cols)
     grid = p.select("tile").distinct().select("tile", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("year"))
     obs = p.withColumn("_obs", F.lit(True))
     d = grid.join(obs, ["tile", "year"], "left")
