@@ -1,17 +1,19 @@
-"""Column functions of the two-stage prediction: scorers, the hurdle gate, what-if
-adjustments and clamps, and percent changes."""
+"""Column functions of the two-stage prediction: the fixed scorer, the hurdle gate,
+what-if adjustments and clamps, and percent changes."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Gates (high, low, boost): the dashboard's, the forecast notebook's and the tuned training one.
+# Gates (high, low, boost): the dashboard's and the forecast notebook's.
 DASHBOARD_GATE = (0.5, 0.3, 0.5)
 NOTEBOOK_GATE = (0.4, 0.3, 0.3)
 
-# Coefficients of the fixed scorer: a stand-in for fitted models with a known formula, so
-# that forecast logic can be checked against SQL.  z = b0 + b_lag*lag + b_u*unemployment + b_r*rooftops.
+# The fixed scorer: a stand-in for fitted models with a known formula, so that the
+# forecast logic can be checked against SQL.
+#   p = 1 / (1 + exp(-z)),  z = -1.0301237 + 0.004 * lag - 0.05 * unemployment_rate + 0.01 * total_rooftops
+#   size = 0.8 * lag + total_rooftops
 FIXED_INTERCEPT = -1.0301237
 FIXED_LAG = 0.004
 FIXED_UNEMPLOYMENT = -0.05
@@ -26,17 +28,23 @@ CLAMPS: dict[str, tuple[float | None, float | None]] = {
 DEFAULT_CLAMP = (0.0, None)
 
 
-def fixed_scorer(lag: Column, unemployment: Column, rooftops: Column) -> tuple[Column, Column]:
-    """(p, size): adoption probability and raw size of the fixed scorer."""
+def fixed_probability(lag: Column, unemployment: Column, rooftops: Column) -> Column:
     z = (
         F.lit(FIXED_INTERCEPT)
         + F.lit(FIXED_LAG) * lag
-        - F.lit(-FIXED_UNEMPLOYMENT) * unemployment
+        + F.lit(FIXED_UNEMPLOYMENT) * unemployment
         + F.lit(FIXED_ROOFTOPS) * rooftops
     )
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-    size = F.lit(FIXED_SIZE_LAG) * lag + rooftops
-    return p, size
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+
+
+def fixed_size(lag: Column, rooftops: Column) -> Column:
+    return F.lit(FIXED_SIZE_LAG) * lag + rooftops
+
+
+def fixed_scorer(lag: Column, unemployment: Column, rooftops: Column) -> tuple[Column, Column]:
+    """(p, size): adoption probability and raw size of the fixed scorer."""
+    return fixed_probability(lag, unemployment, rooftops), fixed_size(lag, rooftops)
 
 
 def adoption_flag(p: Column) -> Column:
@@ -74,6 +82,6 @@ def clamp(c: Column, feature: str) -> Column:
 
 
 def pct_change(new: Column, base: Column, on_zero: float | None = None) -> Column:
-    """(new / base - 1) * 100; ``on_zero`` (0 or null) when base is 0."""
+    """(new / base - 1) * 100; ``on_zero`` (0 or null) when base is 0 or null."""
     z = F.lit(on_zero).cast("double")
-    return F.when(base == 0, z).otherwise((new / base - 1.0) * 100.0)
+    return F.when(base.isNull() | (base == 0), z).otherwise((new / base - 1.0) * 100.0)
