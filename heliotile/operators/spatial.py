@@ -13,9 +13,10 @@ Every join here turns geometry into grid keys first and joins on them:
   next level.  Exact, with no cap on the distance.
 * :func:`radius_pairs` - degree cells as high as the radius and wide enough for
   it at the highest latitude; one side is listed in its 3 x 3 block.
-* :func:`box_pairs` - both sides listed in every cell their box covers; a pair is
-  kept only in the cell holding the lower-left corner of the boxes'
-  intersection, so it is emitted once.
+* :func:`box_pairs` - a multi-level grid: a box owns the level where it covers
+  at most 2 x 2 cells and meets the other side's boxes listed at that level; a
+  pair is kept once, in the cell holding the lower-left corner of the boxes'
+  intersection.
 
 The polygon side of the first two joins is a fixed-size layer; it is
 broadcast only after its row count is checked, otherwise the band or cell key
@@ -255,39 +256,73 @@ def box_pairs(
 ) -> DataFrame:
     """(lkeys..., rkeys..., ix_min, ix_max, iy_min, iy_max): pairs of intersecting closed boxes.
 
-    Both inputs carry ``xmin, xmax, ymin, ymax``.  Each pair appears once: only
-    in the cell holding the lower-left corner of the two boxes' intersection.
+    Both inputs carry ``xmin, xmax, ymin, ymax``.  A multi-level grid keeps the
+    work bounded whatever the box sizes: a box belongs to the first level
+    (cell ``cell * 2**level``) at which its larger side fits in one cell, so it
+    covers at most 2 x 2 cells there.  A pair is compared at the coarser of its
+    two boxes' levels: the box owning that level meets the other box listed at
+    that level, where it too covers at most 2 x 2 cells.  Boxes are listed only
+    at levels the other side owns, so small boxes never meet each other in
+    coarse cells.  Each pair is emitted once, in the cell holding the
+    lower-left corner of the boxes' intersection.
     """
 
-    def cells(df, keys, p):
+    def levelled(df, keys, p):
+        side = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
+        lvl = F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(side / F.lit(cell), F.lit(1.0))))).cast("int")
         return df.select(
             *keys,
             F.col("xmin").alias(p + "xmin"), F.col("xmax").alias(p + "xmax"),
             F.col("ymin").alias(p + "ymin"), F.col("ymax").alias(p + "ymax"),
-        ).where(F.col(p + "xmin").isNotNull() & F.col(p + "ymin").isNotNull()).select(
+            lvl.alias(p + "lvl"),
+        ).where(
+            F.col(p + "xmin").isNotNull() & F.col(p + "ymin").isNotNull()
+            & F.col(p + "xmax").isNotNull() & F.col(p + "ymax").isNotNull()
+        )
+
+    a = levelled(left, lkeys, "l_")
+    b = levelled(right, rkeys, "r_")
+    a_levels = sorted(r[0] for r in a.select("l_lvl").distinct().collect())
+    b_levels = sorted(r[0] for r in b.select("r_lvl").distinct().collect())
+
+    def cells(df, p, levels, strict):
+        if not levels:
+            return df.select("*", F.lit(None).cast("int").alias("lvl"), F.lit(None).cast("long").alias("gx"),
+                             F.lit(None).cast("long").alias("gy")).where(F.lit(False))
+        lv = F.array(*[F.lit(v) for v in levels])
+        own = F.col(p + "lvl")
+        d = df.select("*", F.explode(F.filter(lv, lambda v: (v > own) if strict else (v >= own))).alias("lvl"))
+        return _grid_cells(d, p)
+
+    def owners(df, p):
+        return _grid_cells(df.withColumn("lvl", F.col(p + "lvl")), p)
+
+    def _grid_cells(d, p):
+        c = F.lit(cell) * F.pow(F.lit(2.0), F.col("lvl"))
+        d = d.select("*", c.alias("_c"))
+        return d.select(
             "*",
-            F.explode(
-                F.sequence(F.floor(F.col(p + "xmin") / cell).cast("long"), F.floor(F.col(p + "xmax") / cell).cast("long"))
-            ).alias("gx"),
+            F.explode(F.sequence(F.floor(F.col(p + "xmin") / F.col("_c")).cast("long"),
+                                 F.floor(F.col(p + "xmax") / F.col("_c")).cast("long"))).alias("gx"),
         ).select(
             "*",
-            F.explode(
-                F.sequence(F.floor(F.col(p + "ymin") / cell).cast("long"), F.floor(F.col(p + "ymax") / cell).cast("long"))
-            ).alias("gy"),
-        )
+            F.explode(F.sequence(F.floor(F.col(p + "ymin") / F.col("_c")).cast("long"),
+                                 F.floor(F.col(p + "ymax") / F.col("_c")).cast("long"))).alias("gy"),
+        ).drop("_c")
 
-    a = cells(left, lkeys, "l_")
-    b = cells(right, rkeys, "r_")
-    j = a.join(b, ["gx", "gy"])
+    j = owners(a, "l_").join(cells(b, "r_", a_levels, strict=False), ["lvl", "gx", "gy"]).unionByName(
+        owners(b, "r_").join(cells(a, "l_", b_levels, strict=True), ["lvl", "gx", "gy"])
+    )
     ix_min = F.greatest("l_xmin", "r_xmin")
     ix_max = F.least("l_xmax", "r_xmax")
     iy_min = F.greatest("l_ymin", "r_ymin")
     iy_max = F.least("l_ymax", "r_ymax")
+    c = F.lit(cell) * F.pow(F.lit(2.0), F.col("lvl"))
     keep = (
         (ix_min <= ix_max)
         & (iy_min <= iy_max)
-        & (F.floor(ix_min / cell).cast("long") == F.col("gx"))
-        & (F.floor(iy_min / cell).cast("long") == F.col("gy"))
+        & (F.floor(ix_min / c).cast("long") == F.col("gx"))
+        & (F.floor(iy_min / c).cast("long") == F.col("gy"))
     )
     return j.where(keep).select(
         *lkeys, *rkeys,
