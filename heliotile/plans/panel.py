@@ -278,3 +278,10 @@ def panel_area_value_counts(model: DataFrame) -> DataFrame:
     return g.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").select(
         "panel_area_m2", "count", (F.col("count") / F.col("_n")).alias("share")
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+TILE_LABEL_CODES_SQL = """
+SELECT tile, CAST(row_number() OVER (ORDER BY tile COLLATE "C") - 1 AS INTEGER) AS code
+FROM (SELECT DISTINCT tile FROM tile_snapshots)
+"""

@@ -142,3 +142,13 @@ def raster_request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("xmin").alias("xmin"), F.max("xmax").alias("xmax"), F.min("ymin").alias("ymin"), F.max("ymax").alias("ymax")
     )
     return request_manifest(areas)
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+RASTER_PAYLOAD_AUDIT_SQL = """
+SELECT area_id, i, j, fetched_at, status,
+  status = 200 AND NOT starts_with(hex(body), '3C3F786D') AS accepted,
+  CASE WHEN status <> 200 THEN 'status' WHEN starts_with(hex(body), '3C3F786D') THEN 'xml' END AS reason,
+  fetched_at = max(fetched_at) OVER (PARTITION BY area_id, i, j) AS latest
+FROM raster_responses
+"""

@@ -206,3 +206,39 @@ def yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("ev_points_164m").cast("bigint").alias("ev_points_sum"),
         F.avg("ev_points_164m").alias("ev_points_mean"),
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+CLEAN_CHARGING_STATIONS_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT ON (station_id) * FROM charging_stations ORDER BY station_id
+), c AS (
+  SELECT station_id,
+    regexp_replace(postleitzahl, '^\s+|\s+$', '', 'g') AS pc,
+    TRY_CAST(replace(regexp_replace(breitengrad, '^\s+|\s+$', '', 'g'), ',', '.') AS DOUBLE) AS lat,
+    TRY_CAST(replace(regexp_replace(laengengrad, '^\s+|\s+$', '', 'g'), ',', '.') AS DOUBLE) AS lon,
+    year(coalesce(try_strptime(regexp_replace(inbetriebnahmedatum, '^\s+|\s+$', '', 'g'), '%d.%m.%Y'),
+                  try_strptime(regexp_replace(inbetriebnahmedatum, '^\s+|\s+$', '', 'g'), '%Y-%m-%d'))) AS install_year,
+    anzahl_ladepunkte AS charge_points
+  FROM r
+)
+SELECT station_id, CAST(pc AS INTEGER) AS postcode, lat, lon, CAST(install_year AS INTEGER) AS install_year,
+       CAST(charge_points AS INTEGER) AS charge_points
+FROM c
+WHERE regexp_full_match(pc, '[0-9]+') AND CAST(pc AS BIGINT) BETWEEN 80331 AND 81929
+  AND lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon) AND install_year IS NOT NULL
+"""
+
+TILE_STATION_PAIRS_SQL = r"""
+WITH pos AS (
+  SELECT tile, arg_max(tile_centroid_lat, (ingested_at, source_file)) AS lat,
+         arg_max(tile_centroid_lon, (ingested_at, source_file)) AS lon
+  FROM tile_snapshots WHERE tile_centroid_lat IS NOT NULL AND tile_centroid_lon IS NOT NULL GROUP BY tile
+), st AS (""" + CLEAN_CHARGING_STATIONS_SQL + r"""), d AS (
+  SELECT tile, station_id,
+    2 * 6371000.0 * asin(least(1.0, sqrt(pow(sin(radians(st.lat - pos.lat) / 2), 2)
+      + cos(radians(pos.lat)) * cos(radians(st.lat)) * pow(sin(radians(st.lon - pos.lon) / 2), 2)))) AS distance_m
+  FROM pos, st
+)
+SELECT tile, station_id, distance_m FROM d WHERE distance_m <= 164.5
+"""
