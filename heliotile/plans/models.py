@@ -424,3 +424,133 @@ def sequence_area_regressor(spark: SparkSession, data_dir: str, length: int = 3,
     return model.transform(z.where(F.col("split") == "test")).select(
         "tile", F.col("target_year").cast("int"), "target", F.expm1("prediction").alias("prediction")
     )
+
+
+# ------------------------------------------------------------------ quantile forest
+def quantile_forest_fit(train: DataFrame, features: list[str], trees: int = 100, min_leaf: int = 5, seed: int = 42):
+    """A forest on area whose leaves keep their training labels (Meinshausen 2006).
+
+    Returns the fitted pipeline and a table (tree, leaf, y, w) where w = 1 / (trees x leaf size):
+    a test row's weight on a training label is the sum of w over the leaves it shares with it.
+    """
+    model = Pipeline(stages=[
+        assembler(features),
+        RandomForestRegressor(labelCol="panel_area_m2", featuresCol="features", numTrees=trees, maxDepth=MAX_DEPTH,
+                              minInstancesPerNode=min_leaf, featureSubsetStrategy="onethird", seed=seed,
+                              leafCol="leaves", maxBins=64),
+    ]).fit(train)
+    leaves = model.transform(train).select(
+        F.col("panel_area_m2").cast("double").alias("y"), F.posexplode(vector_to_array("leaves")).alias("tree", "leaf")
+    )
+    # labels of one leaf are aggregated first, so the join below meets one row per (leaf, label)
+    sizes = leaves.groupBy("tree", "leaf").agg(F.count(F.lit(1)).alias("_n"))
+    table = leaves.groupBy("tree", "leaf", "y").agg(F.count(F.lit(1)).alias("_k")).join(sizes, ["tree", "leaf"]).select(
+        "tree", "leaf", "y", (F.col("_k") / (F.col("_n") * F.lit(float(trees)))).alias("w")
+    )
+    return model, table
+
+
+def quantile_predict(model: PipelineModel, table: DataFrame, rows: DataFrame, keys: list[str], taus=(0.1, 0.9)) -> DataFrame:
+    """(keys..., p10, p90): weighted quantiles of the training labels sharing leaves with each row."""
+    lv = model.transform(rows).select(*keys, F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
+    wts = lv.join(table, ["tree", "leaf"]).groupBy(*keys, "y").agg(F.sum("w").alias("w"))
+    # one row's neighbourhood: at most trees x leaf-size labels, so a per-row window is bounded
+    w = Window.partitionBy(*keys).orderBy("y").rowsBetween(Window.unboundedPreceding, 0)
+    cum = wts.withColumn("cw", F.sum("w").over(w)).withColumn("tw", F.sum("w").over(Window.partitionBy(*keys)))
+    aggs = [F.min(F.when(F.col("cw") >= F.lit(t) * F.col("tw") - 1e-12, F.col("y"))).alias(f"p{int(round(t * 100))}") for t in taus]
+    return cum.groupBy(*keys).agg(*aggs)
+
+
+def quantile_interval_forecast(spark: SparkSession, data_dir: str, trees: int = 100, seed: int = 42) -> DataFrame:
+    """Tile p10/p90 area bands for the test year ('actual') and the stock scenarios, summed per
+    year and district, with change of the p90 sum against the baseline scenario."""
+    from heliotile.plans import forecast as FC
+
+    rows = _split_model_rows(spark, data_dir)
+    model, table = quantile_forest_fit(rows.where(F.col("split") == "train"), FEATURES, trees, seed=seed)
+    table = table.checkpoint()
+    test = rows.where(F.col("split") == "test").select("tile", *FEATURES, "district_number", "panel_area_m2")
+    hist = _history(spark, data_dir)
+    base_year = FC._latest_year(hist)
+    year = 2027
+    feats = FC.fixed_history_features(hist, year, base_year).withColumn("year", F.lit(year))
+    scen = FC.apply_scenarios(feats, FC.scenario_table(spark)).select("scenario", "tile", *FEATURES, "district_number")
+    qa = quantile_predict(model, table, test, ["tile"]).join(test.select("tile", "year", "district_number", "panel_area_m2"), "tile")
+    qa = qa.withColumn("scenario", F.lit("actual"))
+    qs = quantile_predict(model, table, scen, ["scenario", "tile"]).join(
+        scen.select("scenario", "tile", "year", "district_number"), ["scenario", "tile"]
+    )
+    u = qa.select("scenario", "year", "district_number", "p10", "p90").unionByName(
+        qs.select("scenario", "year", "district_number", "p10", "p90")
+    ).checkpoint()
+    g = u.groupingSets([["scenario", "year"], ["scenario", "district_number"]], "scenario", "year", "district_number").agg(
+        F.grouping_id().alias("_gid"), F.sum("p10").alias("p10_sum"), F.sum("p90").alias("p90_sum")
+    )
+    g = g.select(
+        "scenario",
+        F.when(F.col("_gid") == 1, F.lit("year")).otherwise(F.lit("district")).alias("group_kind"),
+        F.when(F.col("_gid") == 1, F.col("year").cast("string")).otherwise(F.col("district_number")).alias("group"),
+        "p10_sum", "p90_sum",
+    )
+    base = g.where(F.col("scenario") == "baseline").select("group_kind", "group", F.col("p90_sum").alias("_b"))
+    return g.join(base, ["group_kind", "group"], "left").select(
+        "scenario", "group_kind", "group", "p10_sum", "p90_sum",
+        SC.pct_change(F.col("p90_sum"), F.col("_b"), None).alias("pct_change_p90"),
+    )
+
+
+def quantile_band_coverage(spark: SparkSession, data_dir: str, trees: int = 100, seed: int = 42) -> float:
+    """Share of test tiles whose area lies within their own p10-p90 band."""
+    rows = _split_model_rows(spark, data_dir)
+    model, table = quantile_forest_fit(rows.where(F.col("split") == "train"), FEATURES, trees, seed=seed)
+    test = rows.where(F.col("split") == "test")
+    q = quantile_predict(model, table, test, ["tile"]).join(test.select("tile", "panel_area_m2"), "tile")
+    return q.agg(F.avg(F.col("panel_area_m2").between(F.col("p10"), F.col("p90")).cast("double"))).first()[0]
+
+
+# ------------------------------------------------------------------ permutation importance
+def permutation_drops(
+    model: PipelineModel, test: DataFrame, features: list[str], repeats: int = 10, seed: int = 42
+) -> DataFrame:
+    """(feature, mean_drop, std_drop): drop in R2 when one feature is permuted across test rows.
+
+    Each (feature, repeat) permutation pairs row positions in key order with
+    positions in a seeded hash order, both numbered by range partitioning (no
+    single-task window); the donor's value is joined in by position.  All
+    permuted copies are scored in one pass and R2 is aggregated per copy.
+    """
+    from heliotile.operators.ordering import with_position
+
+    keys = ["tile", "year"]
+    extra = [f for f in features if f not in keys]
+    base = with_position(test.select(*keys, *extra, LABEL), [F.col(k).asc() for k in keys], "pos")
+    n = base.count()
+    combos = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(r).alias("rep"), F.lit(i).alias("g"))
+                       for i, (f, r) in enumerate((f, r) for f in features for r in range(repeats))])
+    long = base.select(*keys, "pos", F.explode(combos).alias("c")).select(*keys, "pos", "c.*")
+    h = F.xxhash64(F.lit(seed), F.col("feature"), F.col("rep"), *[F.col(k) for k in keys])
+    ranked = with_position(long.withColumn("_h", h), [F.col("g").asc(), F.col("_h").asc(), *[F.col(k).asc() for k in keys]], "_gp")
+    ranked = ranked.withColumn("donor", F.col("_gp") - F.col("g") * F.lit(n)).drop("_h", "_gp")
+    donor_vals = base.select(F.col("pos").alias("donor"), F.array(*[F.col(f).cast("double") for f in features]).alias("_dv"))
+    idx = F.array_position(F.array(*[F.lit(f) for f in features]), F.col("feature")).cast("int")
+    perm = ranked.join(donor_vals, "donor").join(base, [*keys, "pos"]).select(
+        "feature", "rep", LABEL,
+        *[F.when(F.col("feature") == f, F.element_at("_dv", idx)).otherwise(F.col(f).cast("double")).alias(f) for f in features],
+    )
+    scored = model.transform(perm)
+    y, p = F.col(LABEL), F.col("prediction")
+    r2 = scored.groupBy("feature", "rep").agg(
+        (1.0 - F.sum((y - p) * (y - p)) / (F.var_pop(y) * F.count(F.lit(1)))).alias("r2")
+    )
+    b = regression_metrics(model.transform(base), LABEL, "prediction", "log").where(F.col("metric") == "r2").select(
+        F.col("value").alias("_base")
+    )
+    d = r2.join(F.broadcast(b), how="inner", on=F.lit(True)).withColumn("drop", F.col("_base") - F.col("r2"))
+    return d.groupBy("feature").agg(F.avg("drop").alias("mean_drop"), F.stddev_pop("drop").alias("std_drop"))
+
+
+def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10, seed: int = 42) -> DataFrame:
+    """Mean and spread of the held-out R2 drop of the size forest when each feature is shuffled."""
+    rows = _split_model_rows(spark, data_dir)
+    model = size_forest(rows, FEATURES)
+    return permutation_drops(model, rows.where(F.col("split") == "test"), FEATURES, repeats, seed)
