@@ -189,7 +189,8 @@ def size_forest(rows: DataFrame, features: list[str], trees: int = 100, seed: in
 def impurity_importance(spark: SparkSession, data_dir: str, exclude: tuple[str, ...] = ()) -> DataFrame:
     """Features ranked by impurity decrease in the size forest."""
     feats = [f for f in FEATURES if f not in exclude]
-    model = size_forest(_split_model_rows(spark, data_dir), feats)
+    rows = _split_model_rows(spark, data_dir)
+    model = size_forest(rows, feats) if exclude else importance_forest(spark, data_dir, rows)
     imp = model.stages[-1].featureImportances.toArray().tolist()
     df = spark.createDataFrame([(f, float(v)) for f, v in zip(feats, imp)], "feature string, importance double")
     # one row per feature: ranking them in one task is bounded by the feature list
@@ -310,18 +311,48 @@ def tile_folds(df: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
     return df.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), F.col("tile")), F.lit(k)).cast("int"))
 
 
-def _cv(rows: DataFrame, make, k: int = 3):
-    """Fits ``make()`` on k - 1 folds and scores the held-out fold; returns per-fold metric rows."""
-    out = []
-    for f in range(k):
-        model = make().fit(rows.where(F.col("fold") != f))
-        out.append(model.transform(rows.where(F.col("fold") == f)).select(F.lit(f).alias("fold"), LABEL, "prediction"))
-    return out
+def search_parallelism(spark: SparkSession, jobs: int) -> int:
+    """Concurrent fits of a search: ``heliotile.search.parallelism`` if set, else up to 8."""
+    n = int(spark.conf.get("heliotile.search.parallelism", None) or 8)
+    return max(1, min(n, jobs))
+
+
+def fit_all(spark: SparkSession, makers: list, rows: DataFrame, k: int) -> list:
+    """Fits every ``make()`` on each k - 1 folds, submitting the fits from a thread pool.
+
+    Each fit is its own set of Spark jobs; running several at once keeps the
+    executors busy where one small fit would leave most task slots idle (as
+    MLlib's CrossValidator does with ``parallelism``).  Returns models in
+    (setting, fold) order.
+    """
+    from concurrent.futures import ThreadPoolExecutor
 
+    tasks = [(m, f) for m in makers for f in range(k)]
+    with ThreadPoolExecutor(max_workers=search_parallelism(spark, len(tasks))) as pool:
+        return list(pool.map(lambda t: t[0]().fit(rows.where(F.col("fold") != t[1])), tasks))
 
-def _r2_rmse(scored: DataFrame) -> tuple[float, float]:
-    m = {r["metric"]: r["value"] for r in regression_metrics(scored, LABEL, "prediction", "log").collect()}
-    return m["r2"], m["rmse"]
+
+def cv_metrics(spark: SparkSession, makers: list, rows: DataFrame, k: int = 3) -> list[tuple[float, float]]:
+    """(mean R2, mean RMSE) over k folds for each setting, all held-out folds scored in one pass."""
+    models = fit_all(spark, makers, rows, k)
+    scored = None
+    for i, model in enumerate(models):
+        s, f = divmod(i, k)
+        part = model.transform(rows.where(F.col("fold") == f)).select(
+            F.lit(s).alias("setting"), F.lit(f).alias("fold"), LABEL, "prediction"
+        )
+        scored = part if scored is None else scored.unionByName(part)
+    y, p = F.col(LABEL), F.col("prediction")
+    per_fold = scored.groupBy("setting", "fold").agg(
+        F.sum((y - p) * (y - p)).alias("sse"), F.var_pop(y).alias("var"), F.count(F.lit(1)).alias("n")
+    ).select(
+        "setting",
+        F.when(F.col("var") > 0, 1.0 - F.col("sse") / (F.col("var") * F.col("n"))).alias("r2"),
+        F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
+    )
+    got = {r["setting"]: (r["r2"], r["rmse"]) for r in per_fold.groupBy("setting").agg(
+        F.avg("r2").alias("r2"), F.avg("rmse").alias("rmse")).collect()}
+    return [got[s] for s in range(len(makers))]
 
 
 def forest_grid_search(
@@ -329,25 +360,19 @@ def forest_grid_search(
 ) -> DataFrame:
     """Three-fold (by tile) cross-validated R2 of each forest setting; the best is refit and saved."""
     rows = tile_folds(_split_model_rows(spark, data_dir).where(F.col("split") == "train")).checkpoint()
-    results = []
-    for t in trees:
-        for d in depths:
-            for leaf in min_leaf:
-                def make(t=t, d=d, leaf=leaf):
-                    return Pipeline(stages=[
-                        assembler(GRID_FEATURES),
-                        RandomForestRegressor(labelCol=LABEL, featuresCol="features", numTrees=t, maxDepth=d,
-                                              minInstancesPerNode=leaf, featureSubsetStrategy="all", seed=seed,
-                                              maxBins=64),
-                    ])
-                r2s = [_r2_rmse(s)[0] for s in _cv(rows, make)]
-                results.append((t, d, leaf, float(np.mean(r2s))))
+    grid = [(t, d, leaf) for t in trees for d in depths for leaf in min_leaf]
+
+    def make(t, d, leaf):
+        return Pipeline(stages=[
+            assembler(GRID_FEATURES),
+            RandomForestRegressor(labelCol=LABEL, featuresCol="features", numTrees=t, maxDepth=d,
+                                  minInstancesPerNode=leaf, featureSubsetStrategy="all", seed=seed, maxBins=64),
+        ])
+
+    scores = cv_metrics(spark, [lambda g=g: make(*g) for g in grid], rows)
+    results = [(*g, float(r2)) for g, (r2, _) in zip(grid, scores)]
     best = max(results, key=lambda r: (r[3], -r[0], -r[1]))
-    model = Pipeline(stages=[
-        assembler(GRID_FEATURES),
-        RandomForestRegressor(labelCol=LABEL, featuresCol="features", numTrees=best[0], maxDepth=best[1],
-                              minInstancesPerNode=best[2], featureSubsetStrategy="all", seed=seed, maxBins=64),
-    ]).fit(rows)
+    model = make(*best[:3]).fit(rows)
     model.write().overwrite().save(_model_path(spark, "forest_grid_best", data_dir))
     return spark.createDataFrame(
         [(t, d, leaf, r2, (t, d, leaf) == best[:3]) for t, d, leaf, r2 in results],
@@ -372,10 +397,8 @@ def boosted_random_search(spark: SparkSession, data_dir: str, n: int = 20, seed:
                          featureSubsetStrategy=str(colf), maxIter=rounds, seed=seed, maxBins=64),
         ])
 
-    results = []
-    for k, depth, rate, rowf, colf in settings:
-        rmses = [_r2_rmse(s)[1] for s in _cv(rows, lambda: make(depth, rate, rowf, colf))]
-        results.append((k, depth, rate, rowf, colf, float(np.mean(rmses))))
+    scores = cv_metrics(spark, [lambda s=s: make(*s[1:]) for s in settings], rows)
+    results = [(*s, float(rmse)) for s, (_, rmse) in zip(settings, scores)]
     best = min(results, key=lambda r: (r[5], r[0]))
     model = make(*best[1:5]).fit(rows)
     model.write().overwrite().save(_model_path(spark, "boosted_search_best", data_dir, n, seed))
@@ -554,3 +577,126 @@ def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10
     rows = _split_model_rows(spark, data_dir)
     model = size_forest(rows, FEATURES)
     return permutation_drops(model, rows.where(F.col("split") == "test"), FEATURES, repeats, seed)
+
+
+# ------------------------------------------------------------------ attributions
+def importance_forest(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> PipelineModel:
+    """The size forest of ``impurity_importance``, loaded from the output folder or fitted and saved."""
+    path = _model_path(spark, "importance_forest", data_dir)
+    try:
+        return PipelineModel.load(path)
+    except Exception:
+        model = size_forest(rows if rows is not None else _split_model_rows(spark, data_dir), FEATURES)
+        model.write().overwrite().save(path)
+        return model
+
+
+def ensemble_nodes(spark: SparkSession, model: PipelineModel, name: str) -> tuple[DataFrame, dict[int, float], list[str]]:
+    """Node table, per-tree output scale and input features of a pipeline ending in a tree ensemble.
+
+    A forest averages its trees (scale 1 / trees); boosted trees add them with
+    their tree weights.
+    """
+    from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+
+    from heliotile.operators.treeshap import forest_node_table
+
+    stage = model.stages[-1]
+    features = list(model.stages[0].getInputCols())
+    if isinstance(stage, RandomForestRegressionModel):
+        scale = {t: 1.0 / stage.getNumTrees for t in range(stage.getNumTrees)}
+    elif isinstance(stage, GBTRegressionModel):
+        scale = dict(enumerate(float(w) for w in stage.treeWeights))
+    else:
+        raise TypeError(f"no tree attributions for {type(stage).__name__}")
+    path = output_path(spark, "explained", f"{name}-{run_key(stage.uid)}")
+    stage.write().overwrite().save(path)
+    return forest_node_table(spark, path), scale, features
+
+
+def attributions(spark: SparkSession, model: PipelineModel, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys..., feature, value, expected, prediction) exact tree Shapley values of ``model`` at ``rows``."""
+    from heliotile.operators.treeshap import expected_values, tree_shap
+
+    nodes, scale, features = ensemble_nodes(spark, model, name)
+    nodes = nodes.checkpoint()
+    scale_df = spark.createDataFrame(sorted(scale.items()), "tree int, scale double")
+    expected = expected_values(nodes, scale_df).first()["expected"]
+    vals = tree_shap(nodes, scale, rows, keys, features)
+    cols = [*keys, *[f for f in features if f not in keys]]
+    pred = model.transform(rows.select(*cols)).select(*keys, F.col("prediction").cast("double"))
+    return vals.join(pred, keys).select(*keys, "feature", "value", F.lit(expected).alias("expected"), "prediction")
+
+
+def shap_attributions(spark: SparkSession, data_dir: str, n: int = 500, seed: int = 42) -> DataFrame:
+    """Exact tree Shapley attributions of the size forest on a seeded sample of model rows.
+
+    Writes the mean absolute attribution per feature beside the saved model.
+    """
+    from heliotile.operators.ordering import sample_rows
+
+    rows = _split_model_rows(spark, data_dir)
+    model = importance_forest(spark, data_dir, rows)
+    sample = sample_rows(rows, ["tile", "year"], n, seed).select("tile", *FEATURES).checkpoint()
+    out = attributions(spark, model, "importance_forest", sample, ["tile", "year"]).checkpoint()
+    summary = out.groupBy("feature").agg(F.avg(F.abs("value")).alias("mean_abs_value"))
+    summary.write.mode("overwrite").parquet(output_path(spark, "shap_summary", run_key(data_dir, n, seed)))
+    return out.select(
+        "tile", F.col("year").cast("int"), "feature", "value", "expected", "prediction"
+    )
+
+
+def saved_model_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Where the model jobs save their regressors for ``data_dir`` with default settings."""
+    return {
+        "importance_forest": _model_path(spark, "importance_forest", data_dir),
+        "size_forest": _model_path(spark, "size_forest", data_dir),
+        "forest_grid_best": _model_path(spark, "forest_grid_best", data_dir),
+        "boosted_search_best": _model_path(spark, "boosted_search_best", data_dir, 20, 42),
+        "boosted": _model_path(spark, "boosted", data_dir, 200, 42),
+    }
+
+
+def model_diagnostics(
+    spark: SparkSession, data_dir: str, models: tuple[str, ...] | None = None, n: int = 200, seed: int = 42
+) -> DataFrame:
+    """One report of PCA (run once) and mean absolute attributions of each chosen saved model.
+
+    A model that is not saved gives a 'missing' row and one whose explanation
+    fails gives a 'failed' row with the error; the report goes on with the
+    next.  The size forest of ``impurity_importance`` is fitted and saved when
+    absent, so the report always explains at least one model.
+    """
+    from heliotile.operators.ordering import sample_rows
+
+    schema = "section string, model string, item string, value double, status string, detail string"
+    report: list[DataFrame] = []
+    w, _ = pca_fit(_history(spark, data_dir), PCA_FEATURES)
+    ratio = w / w.sum() if w.sum() > 0 else np.zeros_like(w)
+    report.append(spark.createDataFrame(
+        [("pca", None, f"pc{i + 1}", float(r), "ok", None) for i, r in enumerate(ratio)]
+        + [("pca", None, "components_95", float(components_to_keep(w)), "ok", None)], schema,
+    ))
+    rows = _split_model_rows(spark, data_dir)
+    importance_forest(spark, data_dir, rows)
+    paths = saved_model_paths(spark, data_dir)
+    sample = sample_rows(rows, ["tile", "year"], n, seed).checkpoint()
+    for name in models or tuple(paths):
+        path = paths.get(name, name)
+        try:
+            model = PipelineModel.load(path)
+        except Exception as e:
+            report.append(spark.createDataFrame([("attribution", name, None, None, "missing", str(e)[:300])], schema))
+            continue
+        try:
+            a = attributions(spark, model, name, sample, ["tile", "year"]).checkpoint()
+            report.append(a.groupBy("feature").agg(F.avg(F.abs("value")).alias("value")).select(
+                F.lit("attribution").alias("section"), F.lit(name).alias("model"), F.col("feature").alias("item"),
+                "value", F.lit("ok").alias("status"), F.lit(None).cast("string").alias("detail"),
+            ))
+        except Exception as e:
+            report.append(spark.createDataFrame([("attribution", name, None, None, "failed", str(e)[:300])], schema))
+    out = report[0]
+    for r in report[1:]:
+        out = out.unionByName(r)
+    return out
