@@ -8,7 +8,7 @@ precision in shoelace products.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6371000.0
@@ -164,17 +164,22 @@ def ring_bounds(ring: Column) -> Column:
     )
 
 
-def parse_pos_list(pos_list: Column) -> Column:
-    """Parse a whitespace-separated coordinate list to ``array<struct<x,y,z>>``.
+def pos_list_numbers(pos_list: Column) -> Column:
+    """The numbers of a whitespace-separated list as ``array<double>`` (ends trimmed, any run of
+    white space separating; a token that is not a number is null; an empty list is empty)."""
+    s = F.regexp_replace(pos_list, r"^\s+|\s+$", "")
+    return F.when(s == "", F.array().cast("array<double>")).otherwise(
+        F.transform(F.split(s, r"\s+"), lambda t: t.try_cast("double"))
+    )
+
+
+def vertices_of_numbers(nums: Column) -> Column:
+    """``array<struct<x,y,z>>`` from a coordinate list's numbers.
 
     A count divisible by 3 gives x y z triples (this wins when 2 also divides
     it); else divisible by 2 gives x y pairs with z = 0; else null (skipped).
-    Ends are trimmed; any run of white space separates numbers.
+    Pass a column reference: the lambdas index ``nums`` once per vertex.
     """
-    s = F.regexp_replace(pos_list, r"^\s+|\s+$", "")
-    nums = F.when(s == "", F.array().cast("array<double>")).otherwise(
-        F.transform(F.split(s, r"\s+"), lambda t: t.try_cast("double"))
-    )
     n = F.size(nums)
 
     def triples():
@@ -207,11 +212,38 @@ def parse_pos_list(pos_list: Column) -> Column:
     )
 
 
+def kind_of_numbers(nums: Column) -> Column:
+    """'xyz', 'xy' or 'skip': how :func:`vertices_of_numbers` reads a list."""
+    n = F.size(nums)
+    return F.when(n == 0, "skip").when(n % 3 == 0, "xyz").when(n % 2 == 0, "xy").otherwise("skip")
+
+
+def parse_pos_list(pos_list: Column) -> Column:
+    """Parse a whitespace-separated coordinate list to ``array<struct<x,y,z>>`` (see
+    :func:`vertices_of_numbers`).  On a DataFrame, prefer :func:`with_vertices`, which splits
+    the text once per row."""
+    return vertices_of_numbers(pos_list_numbers(pos_list))
+
+
 def pos_list_kind(pos_list: Column) -> Column:
     """'xyz', 'xy' or 'skip': how :func:`parse_pos_list` reads a list."""
-    s = F.regexp_replace(pos_list, r"^\s+|\s+$", "")
-    n = F.when(s == "", F.lit(0)).otherwise(F.size(F.split(s, r"\s+")))
-    return F.when(n == 0, "skip").when(n % 3 == 0, "xyz").when(n % 2 == 0, "xy").otherwise("skip")
+    return kind_of_numbers(pos_list_numbers(pos_list))
+
+
+def with_vertices(df: DataFrame, pos_list: str, verts: str = "verts", kind: str = "kind") -> DataFrame:
+    """Adds ``verts`` and ``kind`` of the coordinate list in column ``pos_list``.
+
+    The numbers are a column of their own projection; the optimizer keeps that
+    projection because the vertex builder reads it several times, so each list
+    is split and cast once per row rather than once per vertex field.
+    """
+    nums = "__pos_numbers"
+    return (
+        df.withColumn(nums, pos_list_numbers(F.col(pos_list)))
+        .withColumn(verts, vertices_of_numbers(F.col(nums)))
+        .withColumn(kind, kind_of_numbers(F.col(nums)))
+        .drop(nums)
+    )
 
 
 def distinct_xy_count(ring: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heliotile.sources.tables import read_table
+from heliotile.sources.tables import read_table, spread_rows
 
 CELL_KEYS = ["area_id", "i", "j"]
 XML_PREFIX_HEX = "3C3F786D"  # the bytes '<?xm'
@@ -20,7 +20,7 @@ DEFAULT_SERVICE = "https://maps.example.invalid/wms"
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raster_responses")
+    return spread_rows(read_table(spark, data_dir, "raster_responses"))
 
 
 def audited(responses: DataFrame) -> DataFrame:

@@ -70,3 +70,19 @@ def table_views(spark: SparkSession, data_dir: str, names: list[str] | None = No
     """Register the raw tables as temporary views under their own names."""
     for name in names or list(SCHEMAS):
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread a table read in fewer splits than the session's task slots over all slots.
+
+    A Parquet file with one row group is one input split, so per-row work
+    that is CPU-heavy (vertex-list parsing, array lambdas, Arrow batches to
+    Python) would run in a single task.  Where the scan already yields at
+    least as many splits as slots, the frame is returned unchanged and no
+    shuffle is added.  The round-robin exchange sorts rows before assigning
+    them, so a retried task gets the same rows.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
