@@ -28,20 +28,18 @@ def close_ring(ring: Column) -> Column:
 
 
 def drop_consecutive_repeats(ring: Column) -> Column:
-    """Remove vertices equal to the vertex before them."""
-    idx = F.sequence(F.lit(1), F.size(ring))
-    return F.when(
-        F.size(ring) == 0, ring
-    ).otherwise(
-        F.transform(
-            F.filter(
-                F.zip_with(idx, ring, lambda i, v: F.struct(i.alias("i"), v.alias("v"))),
-                lambda e: (e["i"] == 1)
-                | (e["v"]["x"] != F.element_at(ring, e["i"] - 1)["x"])
-                | (e["v"]["y"] != F.element_at(ring, e["i"] - 1)["y"]),
-            ),
-            lambda e: e["v"],
-        )
+    """Remove vertices equal to the vertex before them.
+
+    Each vertex is zipped with its predecessor (the first with itself and
+    always kept), so the ring is read once per call, not once per vertex.
+    """
+    n = F.size(ring)
+    prev = F.concat(F.slice(ring, 1, 1), F.slice(ring, 1, F.greatest(n - 1, F.lit(0))))
+    marked = F.zip_with(
+        ring, prev, lambda v, q: F.struct(v.alias("v"), ((v["x"] != q["x"]) | (v["y"] != q["y"])).alias("k"))
+    )
+    return F.when(n == 0, ring).otherwise(
+        F.transform(F.filter(marked, lambda e, i: (i == 0) | e["k"]), lambda e: e["v"])
     )
 
 
@@ -178,38 +176,20 @@ def vertices_of_numbers(nums: Column) -> Column:
 
     A count divisible by 3 gives x y z triples (this wins when 2 also divides
     it); else divisible by 2 gives x y pairs with z = 0; else null (skipped).
-    Pass a column reference: the lambdas index ``nums`` once per vertex.
+    The coordinates are picked by position and zipped, so ``nums`` is read a
+    fixed number of times per row whatever the number of vertices.
     """
     n = F.size(nums)
 
-    def triples():
-        idx = F.sequence(F.lit(0), F.floor(n / 3).cast("int") - 1)
-        return F.transform(
-            idx,
-            lambda i: F.struct(
-                F.element_at(nums, 3 * i + 1).alias("x"),
-                F.element_at(nums, 3 * i + 2).alias("y"),
-                F.element_at(nums, 3 * i + 3).alias("z"),
-            ),
-        )
-
-    def pairs():
-        idx = F.sequence(F.lit(0), F.floor(n / 2).cast("int") - 1)
-        return F.transform(
-            idx,
-            lambda i: F.struct(
-                F.element_at(nums, 2 * i + 1).alias("x"),
-                F.element_at(nums, 2 * i + 2).alias("y"),
-                F.lit(0.0).alias("z"),
-            ),
-        )
+    def every(step: int, offset: int) -> Column:
+        return F.filter(nums, lambda v, i: i % step == offset)
 
-    return (
-        F.when(n == 0, F.lit(None))
-        .when(n % 3 == 0, triples())
-        .when(n % 2 == 0, pairs())
-        .otherwise(F.lit(None))
+    xy3 = F.zip_with(every(3, 0), every(3, 1), lambda x, y: F.struct(x.alias("x"), y.alias("y")))
+    triples = F.zip_with(xy3, every(3, 2), lambda p, z: F.struct(p["x"].alias("x"), p["y"].alias("y"), z.alias("z")))
+    pairs = F.zip_with(
+        every(2, 0), every(2, 1), lambda x, y: F.struct(x.alias("x"), y.alias("y"), F.lit(0.0).alias("z"))
     )
+    return F.when(n == 0, F.lit(None)).when(n % 3 == 0, triples).when(n % 2 == 0, pairs).otherwise(F.lit(None))
 
 
 def kind_of_numbers(nums: Column) -> Column:

@@ -77,12 +77,14 @@ def spread_rows(df: DataFrame) -> DataFrame:
 
     A Parquet file with one row group is one input split, so per-row work
     that is CPU-heavy (vertex-list parsing, array lambdas, Arrow batches to
-    Python) would run in a single task.  Where the scan already yields at
-    least as many splits as slots, the frame is returned unchanged and no
-    shuffle is added.  The round-robin exchange sorts rows before assigning
-    them, so a retried task gets the same rows.
+    Python) would run in a single task.  Such an input is small by
+    construction (fewer splits than slots), so it is redistributed
+    round-robin and written to the shared checkpoint folder: the written copy
+    also keeps the optimizer from moving expensive per-row filters back into
+    the single scan task.  Where the scan already yields at least as many
+    splits as slots, the frame is returned unchanged and nothing is written.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df
-    return df.repartition(slots)
+    return df.repartition(slots).checkpoint()
