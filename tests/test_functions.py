@@ -64,3 +64,43 @@ def test_projection_central_meridian_and_round_trip(spark):
     for r in rows:
         assert abs(r["blon"] - r["lon"]) < 1e-9 and abs(r["blat"] - r["lat"]) < 1e-9
     assert rows[1]["x"] > 600000 and rows[2]["x"] > 560000
+
+
+def test_vertex_lists_and_repeats(spark):
+    from heliotile.functions import geometry as G
+
+    # made-up coordinate lists: triples, padded pairs, an odd count, empty, a bad token, null
+    df = spark.createDataFrame(
+        [(0, "1 2 3 4 5 6"), (1, "  1 2  3 4 "), (2, "1 2 3 4 5"), (3, ""), (4, "1 x 3 4 5 6"), (5, None)],
+        "k int, p string",
+    )
+    got = {r["k"]: (r["verts"], r["kind"]) for r in G.with_vertices(df, "p").collect()}
+    as_tuples = {k: (None if v is None else [tuple(p) for p in v], kind) for k, (v, kind) in got.items()}
+    assert as_tuples == {
+        0: ([(1.0, 2.0, 3.0), (4.0, 5.0, 6.0)], "xyz"),
+        1: ([(1.0, 2.0, 0.0), (3.0, 4.0, 0.0)], "xy"),
+        2: (None, "skip"),
+        3: (None, "skip"),
+        4: ([(1.0, None, 3.0), (4.0, 5.0, 6.0)], "xyz"),
+        5: (None, "skip"),
+    }
+    same = df.select("k", G.parse_pos_list(F.col("p")).alias("v"), G.pos_list_kind(F.col("p")).alias("kind")).collect()
+    assert {r["k"]: (r["v"], r["kind"]) for r in same} == got
+    rings = spark.createDataFrame(
+        [([(0.0, 0.0), (0.0, 0.0), (1.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 0.0)],), ([],), ([(None, 1.0), (None, 1.0), (2.0, 2.0)],)],
+        "r array<struct<x:double,y:double>>",
+    )
+    out = [[tuple(p) for p in r[0]] for r in rings.select(G.drop_consecutive_repeats(F.col("r"))).collect()]
+    assert out == [[(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 0.0)], [], [(None, 1.0), (2.0, 2.0)]]
+
+
+def test_spread_rows_keeps_rows(spark):
+    from heliotile.sources.tables import spread_rows
+
+    slots = spark.sparkContext.defaultParallelism
+    one = spark.range(0, 1000, 1, numPartitions=1)
+    spread = spread_rows(one)
+    assert spread.rdd.getNumPartitions() == slots
+    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
+    many = spark.range(0, 1000, 1, numPartitions=slots)
+    assert spread_rows(many) is many
