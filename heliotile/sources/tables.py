@@ -72,19 +72,26 @@ def table_views(spark: SparkSession, data_dir: str, names: list[str] | None = No
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
 
 
+SPREAD_MAX_SPLITS = 64
+
+
 def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread a table read in fewer splits than the session's task slots over all slots.
+    """Spread a table read in very few splits over all of the session's task slots.
 
     A Parquet file with one row group is one input split, so per-row work
     that is CPU-heavy (vertex-list parsing, array lambdas, Arrow batches to
-    Python) would run in a single task.  Such an input is small by
-    construction (fewer splits than slots), so it is redistributed
-    round-robin and written to the shared checkpoint folder: the written copy
-    also keeps the optimizer from moving expensive per-row filters back into
-    the single scan task.  Where the scan already yields at least as many
-    splits as slots, the frame is returned unchanged and nothing is written.
+    Python) would run in a single task.  An input with fewer splits than
+    slots and at most ``heliotile.spread.maxSplits`` (default 64) splits is a
+    few files' worth of row groups: it is redistributed round-robin and
+    written to the shared checkpoint folder, and the written copy also keeps
+    the optimizer from moving expensive per-row filters back into the scan.
+    Any larger input already gives the scan many parallel tasks and is
+    returned unchanged, so a big table is never shuffled or copied here.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    cap = int(spark.conf.get("heliotile.spread.maxSplits", None) or SPREAD_MAX_SPLITS)
+    n = df.rdd.getNumPartitions()
+    if n >= slots or n > cap:
         return df
     return df.repartition(slots).checkpoint()
