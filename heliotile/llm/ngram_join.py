@@ -5,7 +5,8 @@ transpose, computed only where the size bounds let a pair survive:
 
 * columns are ordered rare first, and only the leading columns of a row, as
   many as its size demands, can start a pair;
-* started pairs whose sizes rule out the threshold are dropped;
+* started pairs whose sizes, in all or block by block, rule out the threshold are
+  dropped;
 * the overlap of the rest accumulates over blocks of columns, and a pair is
   dropped as soon as its count plus the most that the remaining blocks can add
   falls short.
@@ -20,14 +21,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliotile.llm.common import checkpointed
+from heliotile.llm.common import checkpointed, join_small
 from heliotile.llm.components import connected_components
 from heliotile.llm.text_hash import mix, shingle_set, utf8
 
 #: Counters of the frequency sketch that orders columns; its size is fixed.
 SLOTS = 1 << 20
-#: Blocks of columns in which overlap counts accumulate.
+#: Blocks of columns in which overlap counts accumulate (their number is fixed by the hash bits used).
 COLUMN_BLOCKS = 8
+#: Coarse and fine blocks whose sizes alone bound an overlap.
+SIZE_BLOCKS, FINE_BLOCKS = 64, 1024
+
+
+def _number_lists(rows: list[np.ndarray], width: int) -> pa.ListArray:
+    """Equally long rows of whole numbers as an Arrow list column."""
+    offsets = np.arange(0, width * len(rows) + 1, width, dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(np.array(rows, dtype=np.int32).ravel()))
 
 
 def _profile(words: int):
@@ -65,15 +74,16 @@ def _profile(words: int):
 
 
 def _leading_columns(words: int, percent: int, rank):
-    """Per row: the rarest columns, of which a similar row must share at least one."""
+    """Per row: the rarest columns, of which a similar row must share at least one, and the sizes of its blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = rank.value
         for batch in batches:
-            offsets, values = [0], []
+            offsets, values, sizes = [0], [], []
             for text in utf8(batch.column("text")):
                 grams = shingle_set(text, words)
                 size = len(grams)
+                sizes.append(np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=SIZE_BLOCKS))
                 take = size - -(-percent * size // 100) + 1 if size else 0
                 # the frequency class goes into the top bits, so one number orders and names a column
                 key = (order[(grams >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(57)) | (grams >> np.uint64(7))
@@ -81,27 +91,33 @@ def _leading_columns(words: int, percent: int, rank):
                 offsets.append(offsets[-1] + len(values[-1]))
             flat = np.concatenate(values).view(np.int64) if values else np.empty(0, dtype=np.int64)
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), lists], ["id", "columns"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), lists, _number_lists(sizes, SIZE_BLOCKS)], ["id", "columns", "sizes"]
+            )
 
     return run
 
 
 def _column_blocks(words: int):
-    """Per row: its set dealt to blocks of columns."""
+    """Per row: its set dealt to blocks of columns, and the sizes of fine blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cuts, values, offset = [0], [], 0
+            cuts, values, fine, offset = [0], [], [], 0
             for text in utf8(batch.column("text")):
                 grams = shingle_set(text, words)  # sorted, so a block is a range of hashes
-                edges = (np.arange(1, COLUMN_BLOCKS, dtype=np.uint64) << np.uint64(61)) if COLUMN_BLOCKS == 8 else None
+                edges = np.arange(1, COLUMN_BLOCKS, dtype=np.uint64) << np.uint64(61)
                 cuts.extend(offset + np.append(np.searchsorted(grams, edges), len(grams)))
                 offset += len(grams)
                 values.append(grams.view(np.int64))
+                fine.append(np.bincount((grams >> np.uint64(54)).astype(np.int64), minlength=FINE_BLOCKS))
             flat = pa.array(np.concatenate(values)) if values else pa.array([], pa.int64())
             inner = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), flat)
             rows = pa.array(np.arange(0, len(cuts), COLUMN_BLOCKS), pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(rows, inner)], ["id", "blocks"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.ListArray.from_arrays(rows, inner), _number_lists(fine, FINE_BLOCKS)],
+                ["id", "blocks", "sizes"],
+            )
 
     return run
 
@@ -118,12 +134,26 @@ def _similar_enough(a: str, b: str, percent: int) -> Column:
           s -> {100 + percent} * (s.met + s.rest) >= {percent} * (a_size + b_size))""")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the threshold."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+def _within_sizes(pairs: DataFrame, sized: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose block sizes still allow the threshold: a block's overlap is at most its smaller side."""
+    sizes = lambda name: sized.select(F.col("id").alias(name), F.col("sizes").alias(f"{name}_sizes"))
+    most = "aggregate(zip_with(a_sizes, b_sizes, (x, y) -> least(x, y)), 0L, (s, x) -> s + x)"
+    return checkpointed(
+        pairs.join(sizes("b"), "b")
+        .join(sizes("a"), "a")
+        .where(f"{100 + percent} * {most} >= {percent} * (a_size + b_size)")
+        .select("a", "b", "a_size", "b_size")
+    )
+
+
+def _verified(pairs: DataFrame, described: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets reach the threshold; whole sets move only for pairs that the bounds leave."""
+    pairs = _within_sizes(pairs, described, percent)
+    wanted = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     sets = checkpointed(
-        texts.join(wanted, "id", "left_semi").mapInArrow(_column_blocks(words), "id long, blocks array<array<long>>")
+        join_small(texts, wanted, ["id"], "left_semi").mapInArrow(_column_blocks(words), "id long, blocks array<array<long>>, sizes array<int>")
     )
+    pairs = _within_sizes(pairs, sets, percent)
     side = lambda name: sets.select(F.col("id").alias(name), F.col("blocks").alias(f"{name}_blocks"))
     return checkpointed(
         pairs.join(side("b"), "b").join(side("a"), "a").where(_similar_enough("a_blocks", "b_blocks", percent)).select("a", "b")
@@ -141,9 +171,10 @@ def jaccard_groups(
     (set size) and ``component_id`` (smallest id reachable by links, itself
     included).
 
-    Equal sets are folded first.  Each leading column then links its documents to
-    one of them; after those links are checked, only documents of a column that
-    still lie in different groups are compared with each other.  So a group of n
+    Equal sets are folded first.  Each leading column then names one of its
+    documents as a hub, and every document is checked against its likeliest hub;
+    after that, only documents of a column that still lie in different groups are
+    compared with each other.  So a group of n
     near copies costs about n checks, while every link that joins two groups is
     found.  A text is read whole, whatever its length.
 
@@ -166,11 +197,10 @@ def jaccard_groups(
     copies = sets.join(classes, ["h1", "h2", "size"]).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     one_each = classes.groupBy(F.col("first").alias("id")).agg(F.max("size").alias("size"))
 
-    postings = checkpointed(
-        texts.mapInArrow(_leading_columns(words, percent, rank), "id long, columns array<long>")
-        .join(one_each, "id")
-        .select("id", "size", F.explode("columns").alias("column"))
+    described = checkpointed(
+        texts.mapInArrow(_leading_columns(words, percent, rank), "id long, columns array<long>, sizes array<int>").join(one_each, "id")
     )
+    postings = described.select("id", "size", F.explode("columns").alias("column"))
     fits = f"100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)"
     hubs = postings.groupBy("column").agg(F.min(F.struct("size", "id")).alias("hub"), F.count("*").alias("n")).where("n > 1")
     started = checkpointed(
@@ -182,7 +212,10 @@ def jaccard_groups(
         )
     )
     pair = ["a", "b", "a_size", "b_size"]
-    near_hub = _verified(started.where("a != b").where(fits).select(pair).distinct(), texts, words, percent)
+    # each document is first checked against the one hub that it shares most leading columns with
+    counted = started.where("a != b").where(fits).groupBy(*pair).agg(F.count("*").alias("shared"))
+    likely = counted.groupBy("a", "a_size").agg(F.max(F.struct("shared", "b", "b_size")).alias("hub")).select("a", "a_size", "hub.b", "hub.b_size")
+    near_hub = _verified(likely, described, texts, words, percent)
     group = connected_components(near_hub, "a", "b").withColumnRenamed("component_id", "grouped")
     grouped = (
         started.select("column", F.col("a").alias("id"), F.col("a_size").alias("size"))
@@ -194,7 +227,7 @@ def jaccard_groups(
     open_rows = grouped.join(split.select("column"), "column", "left_semi")
     side = lambda name: open_rows.select("column", F.col("id").alias(name), F.col("size").alias(f"{name}_size"), F.col("grouped").alias(f"{name}_group"))
     across = side("a").join(side("b"), "column").where("a_group < b_group").where(fits).select(pair).distinct()
-    between = _verified(checkpointed(across), texts, words, percent)
+    between = _verified(across, described, texts, words, percent)
 
     links = copies.unionByName(near_hub).unionByName(between)
     found = connected_components(links, "a", "b")
