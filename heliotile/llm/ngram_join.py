@@ -171,8 +171,8 @@ def jaccard_groups(
     (set size) and ``component_id`` (smallest id reachable by links, itself
     included).
 
-    Equal sets are folded first.  Each leading column then names one of its
-    documents as a hub, and every document is checked against its likeliest hub;
+    Equal sets are folded first.  Each leading column then names its most
+    central document as a hub, and every document is checked against its likeliest hub;
     after that, only documents of a column that still lie in different groups are
     compared with each other.  So a group of n
     near copies costs about n checks, while every link that joins two groups is
@@ -202,11 +202,14 @@ def jaccard_groups(
     )
     postings = described.select("id", "size", F.explode("columns").alias("column"))
     fits = f"100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)"
-    hubs = postings.groupBy("column").agg(F.min(F.struct("size", "id")).alias("hub"), F.count("*").alias("n")).where("n > 1")
+    uses = postings.groupBy("column").agg(F.count("*").alias("uses")).where("uses > 1")
+    shared = checkpointed(postings.join(uses, "column"))
+    # the document whose leading columns are used most lies in the middle of its near copies
+    middle = shared.groupBy("id").agg(F.sum("uses").alias("weight"))
+    hubs = shared.join(middle, "id").groupBy("column").agg(F.max(F.struct("weight", "id", "size")).alias("hub"))
     started = checkpointed(
-        postings.join(hubs.drop("n"), "column")
-        .select(
-            F.col("column"),
+        shared.join(hubs, "column").select(
+            "column",
             F.col("id").alias("a"), F.col("size").alias("a_size"),
             F.col("hub.id").alias("b"), F.col("hub.size").alias("b_size"),
         )
