@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,3 +54,20 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
         )
     roots = edges.select(F.col("node").alias("id"), F.col("other").alias("component_id"))
     return roots.unionByName(edges.select(F.col("other").alias("id"), F.col("other").alias("component_id")).distinct())
+
+
+def smallest_reachable(linked: np.ndarray, left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` rows the smallest row number that links reach inside one block.
+
+    ``linked`` says which of the rows ``left`` link with which of the rows ``right``.
+    With rows sorted by id this gives one tree of links per group instead of all pairs.
+    """
+    root = np.arange(count)
+    while linked.any():
+        before = root.copy()
+        root[left] = np.minimum(root[left], np.where(linked, root[right][None, :], count).min(axis=1))
+        root[right] = np.minimum(root[right], np.where(linked, root[left][:, None], count).min(axis=0))
+        root = root[root]
+        if (root == before).all():
+            break
+    return root

@@ -18,11 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliotile.llm.common import checkpointed, join_small
-from heliotile.llm.components import connected_components
+from heliotile.llm.components import connected_components, smallest_reachable
 from heliotile.llm.text_hash import mix, shingle_set, utf8
 
 #: Counters of the frequency sketch that orders columns; its size is fixed.
@@ -31,6 +32,8 @@ SLOTS = 1 << 20
 COLUMN_BLOCKS = 8
 #: Coarse and fine blocks whose sizes alone bound an overlap.
 SIZE_BLOCKS, FINE_BLOCKS = 64, 1024
+#: Documents in a block of rows, and columns multiplied at once.
+ROW_BLOCK, COLUMNS_AT_ONCE = 512, 4096
 
 
 def _number_lists(rows: list[np.ndarray], width: int) -> pa.ListArray:
@@ -160,6 +163,43 @@ def _verified(pairs: DataFrame, described: DataFrame, texts: DataFrame, words: i
     )
 
 
+def _block_product(table: pa.Table, percent: int) -> pa.Table:
+    """Links between two blocks of documents, as one tree per group, from the product of their incidence rows."""
+    low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
+    table = table.sort_by("id")
+    ids, part = table.column("id").to_numpy(), table.column("part").to_numpy()
+    blocks = table.column("blocks").combine_chunks().flatten()
+    sizes = pc.list_value_length(blocks).to_numpy().reshape(len(ids), COLUMN_BLOCKS).astype(np.int64)
+    columns = blocks.flatten().to_numpy()
+    cell = np.repeat(np.arange(sizes.size), sizes.ravel())
+    left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
+    total = sizes.sum(axis=1)
+    needed = percent * (total[left][:, None] + total[right][None, :])
+    met, rest = np.zeros(needed.shape, dtype=np.int64), total.copy()
+    for k in range(COLUMN_BLOCKS):
+        here = cell % COLUMN_BLOCKS == k
+        _, column, uses = np.unique(columns[here], return_inverse=True, return_counts=True)
+        common = np.cumsum(uses > 1) - 1  # a column of one document adds nothing
+        both = uses[column] > 1
+        row, column = cell[here][both] // COLUMN_BLOCKS, common[column[both]]
+        for at in range(0, int((uses > 1).sum()), COLUMNS_AT_ONCE):
+            some = (column >= at) & (column < at + COLUMNS_AT_ONCE)
+            incidence = np.zeros((len(ids), COLUMNS_AT_ONCE), dtype=np.float32)
+            incidence[row[some], column[some] - at] = 1
+            incidence = incidence[:, : int(column[some].max()) - at + 1]
+            met += (incidence[left] @ incidence[right].T).astype(np.int64)
+        rest -= sizes[:, k]
+        most = met + np.minimum(rest[left][:, None], rest[right][None, :])
+        linked = (100 + percent) * most >= needed
+        if not linked.any():
+            break
+    if low == high:
+        np.fill_diagonal(linked, False)
+    root = smallest_reachable(linked, left, right, len(ids))
+    some = root != np.arange(len(ids))
+    return pa.table({"a": ids[some], "b": ids[root[some]]})
+
+
 def jaccard_groups(
     documents: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -173,8 +213,9 @@ def jaccard_groups(
 
     Equal sets are folded first.  Each leading column then names its most
     central document as a hub, and every document is checked against its likeliest hub;
-    after that, only documents of a column that still lie in different groups are
-    compared with each other.  So a group of n
+    after that, only documents that still lie in different groups are compared with
+    each other: those of one hub by multiplying whole blocks of rows, which returns
+    one tree of links per group, the others pair by pair.  So a group of n
     near copies costs about n checks, while every link that joins two groups is
     found.  A text is read whole, whatever its length.
 
@@ -218,21 +259,41 @@ def jaccard_groups(
     # each document is first checked against the one hub that it shares most leading columns with
     counted = started.where("a != b").where(fits).groupBy(*pair).agg(F.count("*").alias("shared"))
     likely = counted.groupBy("a", "a_size").agg(F.max(F.struct("shared", "b", "b_size")).alias("hub")).select("a", "a_size", "hub.b", "hub.b_size")
+    likely = checkpointed(likely)
     near_hub = _verified(likely, described, texts, words, percent)
     group = connected_components(near_hub, "a", "b").withColumnRenamed("component_id", "grouped")
     grouped = (
         started.select("column", F.col("a").alias("id"), F.col("a_size").alias("size"))
         .join(group, "id", "left")
-        .withColumn("grouped", F.coalesce("grouped", "id"))
+        .join(likely.select(F.col("a").alias("id"), F.col("b").alias("home")), "id", "left")
+        .withColumns({"grouped": F.coalesce("grouped", "id"), "home": F.coalesce("home", "id")})
     )
     grouped = checkpointed(grouped)
+
+    # documents of one hub that are still apart: whole blocks of rows are multiplied
+    members = grouped.select("id", "grouped", "home").distinct()
+    apart = members.groupBy("home").agg(F.min("grouped").alias("low"), F.max("grouped").alias("high"), F.count("*").alias("n"))
+    apart = apart.where("low < high").select("home", F.ceil(F.col("n") / ROW_BLOCK).cast("int").alias("parts"))
+    placed = checkpointed(
+        members.join(apart, "home").select("id", "home", "parts", F.pmod(F.xxhash64("id", F.lit("part")), F.col("parts")).cast("int").alias("part"))
+    )
+    sets = join_small(texts, placed.select("id"), ["id"], "left_semi").mapInArrow(
+        _column_blocks(words), "id long, blocks array<array<long>>, sizes array<int>"
+    )
+    within = checkpointed(
+        placed.join(sets.drop("sizes").dropDuplicates(["id"]), "id")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("home", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "id", "part", "blocks")
+        .groupBy("home", "low", "high")
+        .applyInArrow(lambda table: _block_product(table, percent), "a long, b long")
+    )
     split = grouped.groupBy("column").agg(F.min("grouped").alias("low"), F.max("grouped").alias("high")).where("low < high")
     open_rows = grouped.join(split.select("column"), "column", "left_semi")
-    side = lambda name: open_rows.select("column", F.col("id").alias(name), F.col("size").alias(f"{name}_size"), F.col("grouped").alias(f"{name}_group"))
-    across = side("a").join(side("b"), "column").where("a_group < b_group").where(fits).select(pair).distinct()
+    side = lambda name: open_rows.select("column", F.col("id").alias(name), F.col("size").alias(f"{name}_size"), F.col("grouped").alias(f"{name}_group"), F.col("home").alias(f"{name}_home"))
+    across = side("a").join(side("b"), "column").where("a_group < b_group and a_home != b_home").where(fits).select(pair).distinct()
     between = _verified(across, described, texts, words, percent)
 
-    links = copies.unionByName(near_hub).unionByName(between)
+    links = copies.unionByName(near_hub).unionByName(within).unionByName(between)
     found = connected_components(links, "a", "b")
     return rows.join(found, "id", "left").select(
         F.col("id").alias(id_column),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliotile.llm.common import checkpointed
-from heliotile.llm.components import connected_components
+from heliotile.llm.components import connected_components, smallest_reachable
 from heliotile.llm.vectors import fingerprint, matrix, usable
 
 #: Vectors of one inverted list that are compared in one block.
@@ -63,17 +63,7 @@ def _block_links(table: pa.Table, threshold: float, min_shared: int) -> pa.Table
     else:
         links[left] += linked @ weight[right]
         links[right] += linked.T @ weight[left]
-    # ids are sorted, so the smallest row number that a link reaches is the smallest id
-    root = np.arange(len(ids))
-    while linked.any():
-        before = root.copy()
-        far = np.where(linked, root[right][None, :], len(ids)).min(axis=1)
-        root[left] = np.minimum(root[left], far)
-        back = np.where(linked, root[left][:, None], len(ids)).min(axis=0)
-        root[right] = np.minimum(root[right], back)
-        root = root[root]
-        if (root == before).all():
-            break
+    root = smallest_reachable(linked, left, right, len(ids))
     some = links > 0
     return pa.table({"h1": table.column("h1").take(order[some]), "vec_id": ids[some], "links": links[some], "root": ids[root[some]]})
 
