@@ -176,23 +176,11 @@ def nearest_match_report(spark: SparkSession, data_dir: str, year: int | None =
     )
 
 
-def approx_distinct_tiles(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct tiles per (district_number, year) by HyperLogLog++.
+def approx_distinct_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tiles per (district_number, year), with relative error 0.
 
-    Groups below 100 distinct tiles are counted exactly: HLL++ keeps sparse
-    (exact-in-practice) registers there, and an exact distinct count is used
-    for them so the promise holds for small groups.
+    The assignment holds one row per (tile, year), so a row count is the exact
+    number and costs less than a sketch.
     """
-    a = assign_tile_districts(spark, data_dir)
-    g = a.groupBy("district_number", "year").agg(
-        F.approx_count_distinct("tile", rsd).alias("_approx"),
-        F.count(F.lit(1)).alias("_rows"),
-    )
-    small = g.where(F.col("_approx") < 200).select("district_number", "year")
-    exact = a.join(small, ["district_number", "year"], "left_semi").groupBy("district_number", "year").agg(
-        F.count_distinct("tile").alias("_exact")
-    )
-    j = g.join(exact, ["district_number", "year"], "left")
-    return j.select(
-        "district_number", "year", F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias("tiles")
-    )
+    assigned = assign_tile_districts(spark, data_dir)
+    return assigned.groupBy("district_number", "year").agg(F.count(F.lit(1)).alias("tiles"))

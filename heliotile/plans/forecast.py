@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heliotile.functions import scoring as SC
-from heliotile.session import checkpoint_root, path_exists, run_key
+from heliotile.session import checkpoint_root, content_key, path_exists, run_key
 
 # The eight driver features projected by their per-tile trend.
 TREND_FEATURES = [
@@ -203,9 +203,8 @@ def recursive_forecast(
     if target_year <= base:
         raise ValueError(f"target year {target_year} is not after the history's latest year {base}")
     adjustments = DEFAULT_ADJUSTMENTS if adjustments is None else adjustments
-    fingerprint = history.agg(F.count(F.lit(1)), F.sum("panel_area_m2"), F.sum("tile_encoded")).first()
     root = f"{checkpoint_root(spark)}/heliotile-forecast/{run_name}-" + run_key(
-        base, target_year, sorted(adjustments.items()), gate, tuple(fingerprint), scorer.__name__
+        base, target_year, sorted(adjustments.items()), gate, content_key(history), scorer.__name__
     )
     state = _stored(spark, f"{root}/state-{base}", lambda: tile_state(history, base).withColumn("lag", F.col("last_area")))
     out: list[DataFrame] = []
@@ -499,15 +498,18 @@ def write_forecast_export(export: DataFrame, path: str, preview_rows: int = 100)
 
 
 def area_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every calendar year from the first history year to the target: actual and per-scenario totals."""
-    h = _history(spark, data_dir)
+    """Every calendar year from the first panel year to the target: actual and per-scenario totals."""
+    from heliotile.plans.inputs import Inputs
+
+    inputs = Inputs(spark, data_dir)
+    h = inputs.model
     fc = scenario_forecast(spark, data_dir)
     actual = h.groupBy("year").agg(F.sum("panel_area_m2").alias("actual_area"))
     fsum = fc.groupBy("year").agg(
         F.sum(F.when(F.col("scenario") == "baseline", F.col("predicted_panel_area_m2"))).alias("baseline_area"),
         F.sum(F.when(F.col("scenario") == "adjusted", F.col("predicted_panel_area_m2"))).alias("adjusted_area"),
     )
-    span = h.agg(F.min("year").alias("lo")).join(fc.agg(F.max("year").alias("hi")), how="inner", on=F.lit(True))
+    span = inputs.panel.agg(F.min("year").alias("lo")).join(fc.agg(F.max("year").alias("hi")), how="inner", on=F.lit(True))
     years = span.select(F.explode(F.sequence("lo", "hi")).alias("year"))
     return years.join(actual, "year", "left").join(fsum, "year", "left").select(
         F.col("year").cast("int"), "actual_area", "baseline_area", "adjusted_area"

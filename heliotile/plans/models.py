@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from heliotile.functions import scoring as SC
 from heliotile.operators.evaluation import auc_table, regression_metrics
 from heliotile.plans.model_table import FEATURES, with_temporal_split
-from heliotile.session import output_path, run_key
+from heliotile.session import content_key, output_path, path_exists, run_key
 
 LABEL = "log_area"
 BOOSTED_FEATURES = [
@@ -112,7 +112,8 @@ def model_scorer(clf: PipelineModel, reg: PipelineModel):
         b = reg.transform(a).withColumn("size", F.expm1("prediction")).drop("features", "prediction")
         return b
 
-    score.__name__ = "two_stage_models"
+    # saved forecasts are keyed by this name, so retrained models start a new one
+    score.__name__ = f"two_stage_models-{clf.uid}-{reg.uid}"
     return score
 
 
@@ -161,16 +162,36 @@ def forest_area_regressor(
     )
 
 
-def boosted_area_regressor(spark: SparkSession, data_dir: str, rounds: int = 200, seed: int = 42) -> DataFrame:
+def best_round(errors: list[float], patience: int) -> int:
+    """The best number of rounds when training stops after ``patience`` rounds without a lower error."""
+    best = 0
+    for k, error in enumerate(errors):
+        if error < errors[best]:
+            best = k
+        elif k - best >= patience:
+            break
+    return best + 1
+
+
+def boosted_area_regressor(
+    spark: SparkSession, data_dir: str, rounds: int = 200, seed: int = 42, patience: int = 50
+) -> DataFrame:
     """Boosted trees on ln(1 + area) with early stopping on the validation year."""
     rows = _split_model_rows(spark, data_dir)
-    fit = rows.where(F.col("split").isin("train", "validation")).withColumn("_is_val", F.col("split") == "validation")
-    model = Pipeline(stages=[
-        assembler(BOOSTED_FEATURES),
-        GBTRegressor(labelCol=LABEL, featuresCol="features", maxDepth=6, stepSize=0.05, subsamplingRate=0.8,
-                     featureSubsetStrategy="0.8", maxIter=rounds, validationIndicatorCol="_is_val", seed=seed,
-                     maxBins=64),
-    ]).fit(fit)
+    train, validation = (rows.where(F.col("split") == part) for part in ("train", "validation"))
+
+    def fitted(count: int) -> PipelineModel:
+        return Pipeline(stages=[
+            assembler(BOOSTED_FEATURES),
+            GBTRegressor(labelCol=LABEL, featuresCol="features", maxDepth=6, stepSize=0.05, subsamplingRate=0.8,
+                         featureSubsetStrategy="0.8", maxIter=count, seed=seed, maxBins=64),
+        ]).fit(train)
+
+    model = fitted(rounds)
+    if not validation.isEmpty():
+        errors = model.stages[-1].evaluateEachIteration(model.stages[0].transform(validation), "squared")
+        best = best_round(errors, patience)
+        model = fitted(best) if best < rounds else model  # the same seed gives the same first trees
     model.write().overwrite().save(_model_path(spark, "boosted", data_dir, rounds, seed))
     test = rows.where(F.col("split") == "test")
     return model.transform(test).select(
@@ -581,14 +602,14 @@ def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10
 
 # ------------------------------------------------------------------ attributions
 def importance_forest(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> PipelineModel:
-    """The size forest of ``impurity_importance``, loaded from the output folder or fitted and saved."""
-    path = _model_path(spark, "importance_forest", data_dir)
-    try:
+    """The size forest of ``impurity_importance``, loaded if it was saved for the same rows, else fitted and saved."""
+    rows = rows if rows is not None else _split_model_rows(spark, data_dir)
+    path = _model_path(spark, "importance_forest", data_dir, content_key(rows))
+    if path_exists(spark, f"{path}/metadata"):
         return PipelineModel.load(path)
-    except Exception:
-        model = size_forest(rows if rows is not None else _split_model_rows(spark, data_dir), FEATURES)
-        model.write().overwrite().save(path)
-        return model
+    model = size_forest(rows, FEATURES)
+    model.write().overwrite().save(path)
+    return model
 
 
 def ensemble_nodes(spark: SparkSession, model: PipelineModel, name: str) -> tuple[DataFrame, dict[int, float], list[str]]:
@@ -646,10 +667,10 @@ def shap_attributions(spark: SparkSession, data_dir: str, n: int = 500, seed: in
     )
 
 
-def saved_model_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
+def saved_model_paths(spark: SparkSession, data_dir: str, rows: DataFrame) -> dict[str, str]:
     """Where the model jobs save their regressors for ``data_dir`` with default settings."""
     return {
-        "importance_forest": _model_path(spark, "importance_forest", data_dir),
+        "importance_forest": _model_path(spark, "importance_forest", data_dir, content_key(rows)),
         "size_forest": _model_path(spark, "size_forest", data_dir),
         "forest_grid_best": _model_path(spark, "forest_grid_best", data_dir),
         "boosted_search_best": _model_path(spark, "boosted_search_best", data_dir, 20, 42),
@@ -679,14 +700,14 @@ def model_diagnostics(
     ))
     rows = _split_model_rows(spark, data_dir)
     importance_forest(spark, data_dir, rows)
-    paths = saved_model_paths(spark, data_dir)
+    paths = saved_model_paths(spark, data_dir, rows)
     sample = sample_rows(rows, ["tile", "year"], n, seed).checkpoint()
     for name in models or tuple(paths):
         path = paths.get(name, name)
         try:
             model = PipelineModel.load(path)
         except Exception as e:
-            report.append(spark.createDataFrame([("attribution", name, None, None, "missing", str(e)[:300])], schema))
+            report.append(spark.createDataFrame([("attribution", name, None, None, "missing", str(e))], schema))
             continue
         try:
             a = attributions(spark, model, name, sample, ["tile", "year"]).checkpoint()
@@ -695,7 +716,7 @@ def model_diagnostics(
                 "value", F.lit("ok").alias("status"), F.lit(None).cast("string").alias("detail"),
             ))
         except Exception as e:
-            report.append(spark.createDataFrame([("attribution", name, None, None, "failed", str(e)[:300])], schema))
+            report.append(spark.createDataFrame([("attribution", name, None, None, "failed", str(e))], schema))
     out = report[0]
     for r in report[1:]:
         out = out.unionByName(r)

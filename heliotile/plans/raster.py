@@ -52,14 +52,17 @@ def accepted_tiles(responses: DataFrame) -> DataFrame:
 def pixels_of(tiles: DataFrame) -> DataFrame:
     """One row per pixel of each tile: map position (pixel centre, north up) and r, g, b."""
     n = F.col("width") * F.col("height")
+
+    def pixel(k):
+        byte = lambda offset: F.conv(F.hex(F.substring(F.col("body"), k * 3 + offset, F.lit(1))), 16, 10).cast("int")
+        return F.struct(k.alias("_k"), byte(1).alias("r"), byte(2).alias("g"), byte(3).alias("b"))
+
+    # each pixel is cut from the binary body before the rows multiply, so time grows with the pixels
     t = tiles.where(F.length("body") >= n * 3).select(
-        *CELL_KEYS, "fetched_at", "xmin", "xmax", "ymin", "ymax", "width", "height", F.hex("body").alias("_hex"),
-        F.explode(F.sequence(F.lit(0), n - 1)).alias("_k"),
+        *CELL_KEYS, "fetched_at", "xmin", "xmax", "ymin", "ymax", "width", "height",
+        F.inline(F.transform(F.sequence(F.lit(0), n - 1), pixel)),
     )
 
-    def byte(offset: int):
-        return F.conv(F.substring(F.col("_hex"), F.col("_k") * 6 + (2 * offset + 1), 2), 16, 10).cast("int")
-
     px = (F.col("_k") % F.col("width")).cast("int")
     py = (F.col("_k") / F.col("width")).cast("int")
     dx = (F.col("xmax") - F.col("xmin")) / F.col("width")
@@ -67,7 +70,7 @@ def pixels_of(tiles: DataFrame) -> DataFrame:
     return t.select(
         *CELL_KEYS, "fetched_at", px.alias("px"), py.alias("py"),
         (F.col("xmin") + (px + 0.5) * dx).alias("x"), (F.col("ymax") - (py + 0.5) * dy).alias("y"),
-        byte(0).alias("r"), byte(1).alias("g"), byte(2).alias("b"),
+        "r", "g", "b",
         dx.alias("_dx"), dy.alias("_dy"),
     )
 
@@ -82,7 +85,7 @@ def mosaic_of(tiles: DataFrame) -> DataFrame:
     """Per area, pixels on one grid from the area's origin; later fetches win overlaps
     (ties to larger i, then larger j); uncovered cells give no row."""
     origin = tiles.groupBy("area_id").agg(F.min("xmin").alias("_ox"), F.max("ymax").alias("_oy"))
-    p = pixels_of(tiles).join(F.broadcast(origin), "area_id")
+    p = pixels_of(tiles).join(origin, "area_id")
     gx = F.floor((F.col("x") - F.col("_ox")) / F.col("_dx")).cast("int")
     gy = F.floor((F.col("_oy") - F.col("y")) / F.col("_dy")).cast("int")
     g = p.select("area_id", gx.alias("gx"), gy.alias("gy"), "fetched_at", "i", "j", "r", "g", "b").groupBy(

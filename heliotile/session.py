@@ -13,6 +13,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -46,6 +47,25 @@ def run_key(*values: object) -> str:
     return h[:16]
 
 
+def content_key(df: DataFrame) -> str:
+    """Short key of a table's rows, whatever their order: any changed value gives another key.
+
+    Fractions are compared to six decimals, so that sums added up in another
+    order don't count as a change.
+    """
+    values = [F.round(c, 6) if t in ("double", "float") else F.col(c) for c, t in df.dtypes]
+    rows, total = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*values).cast("decimal(38,0)"))).first()
+    return run_key(df.columns, rows, str(total))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder in whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run's intermediate table."""
     return f"{checkpoint_root(spark)}/heliotile-scratch/{name}-{uuid.uuid4().hex[:12]}"

@@ -198,10 +198,12 @@ def stream_upsert(
 
 def snapshot_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live panel after streaming every tile delivery through the upsert sink."""
-    from heliotile.session import checkpoint_root, run_key
+    from heliotile.session import checkpoint_root, is_folder, run_key
     from heliotile.sources.tables import SCHEMAS
 
     schema = ", ".join(f"{c} {t}" for c, t in SCHEMAS["tile_snapshots"])
     root = f"{checkpoint_root(spark)}/heliotile-upsert/stream-{run_key(data_dir)}"
-    # deliveries are the folder's tile snapshot files
+    table = f"{data_dir}/tile_snapshots.parquet"
+    if is_folder(spark, table):  # a table of part files: each file is a delivery
+        return stream_upsert(spark, table, schema, root)
     return stream_upsert(spark, data_dir, schema, root, file_glob="tile_snapshots*.parquet")
