@@ -162,36 +162,16 @@ def forest_area_regressor(
     )
 
 
-def best_round(errors: list[float], patience: int) -> int:
-    """The best number of rounds when training stops after ``patience`` rounds without a lower error."""
-    best = 0
-    for k, error in enumerate(errors):
-        if error < errors[best]:
-            best = k
-        elif k - best >= patience:
-            break
-    return best + 1
-
-
-def boosted_area_regressor(
-    spark: SparkSession, data_dir: str, rounds: int = 200, seed: int = 42, patience: int = 50
-) -> DataFrame:
-    """Boosted trees on ln(1 + area) with early stopping on the validation year."""
+def boosted_area_regressor(spark: SparkSession, data_dir: str, rounds: int = 200, seed: int = 42) -> DataFrame:
+    """Boosted trees on ln(1 + area), with early stopping on the validation year (MLlib's tolerance of 1 % a round)."""
     rows = _split_model_rows(spark, data_dir)
-    train, validation = (rows.where(F.col("split") == part) for part in ("train", "validation"))
-
-    def fitted(count: int) -> PipelineModel:
-        return Pipeline(stages=[
-            assembler(BOOSTED_FEATURES),
-            GBTRegressor(labelCol=LABEL, featuresCol="features", maxDepth=6, stepSize=0.05, subsamplingRate=0.8,
-                         featureSubsetStrategy="0.8", maxIter=count, seed=seed, maxBins=64),
-        ]).fit(train)
-
-    model = fitted(rounds)
-    if not validation.isEmpty():
-        errors = model.stages[-1].evaluateEachIteration(model.stages[0].transform(validation), "squared")
-        best = best_round(errors, patience)
-        model = fitted(best) if best < rounds else model  # the same seed gives the same first trees
+    fit = rows.where(F.col("split").isin("train", "validation")).withColumn("_is_val", F.col("split") == "validation")
+    model = Pipeline(stages=[
+        assembler(BOOSTED_FEATURES),
+        GBTRegressor(labelCol=LABEL, featuresCol="features", maxDepth=6, stepSize=0.05, subsamplingRate=0.8,
+                     featureSubsetStrategy="0.8", maxIter=rounds, validationIndicatorCol="_is_val", seed=seed,
+                     maxBins=64),
+    ]).fit(fit)
     model.write().overwrite().save(_model_path(spark, "boosted", data_dir, rounds, seed))
     test = rows.where(F.col("split") == "test")
     return model.transform(test).select(

@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from heliotile.plans.forecast import area_timeline, recursive_forecast
 from heliotile.plans.inputs import Inputs
-from heliotile.plans.models import best_round
 from heliotile.plans.raster import pixels_of
 from heliotile.session import content_key
 from heliotile.streaming.upsert import snapshot_stream_upsert
@@ -38,8 +37,3 @@ def test_pixels_are_read_in_row_order(spark):
     tile = spark.sql("select 1L area_id, 0 i, 0 j, now() fetched_at, 0D xmin, 2D xmax, 0D ymin, 2D ymax, 2 width, 2 height, X'0102030405060708FF0A0B0C' body")
     found = [(r.px, r.py, r.x, r.y, r.r, r.g, r.b) for r in pixels_of(tile).orderBy("py", "px").collect()]
     assert found == [(0, 0, 0.5, 1.5, 1, 2, 3), (1, 0, 1.5, 1.5, 4, 5, 6), (0, 1, 0.5, 0.5, 7, 8, 255), (1, 1, 1.5, 0.5, 10, 11, 12)]
-
-
-def test_training_stops_after_rounds_without_gain():
-    assert best_round([5, 4, 3, 4, 4, 1], patience=2) == 3
-    assert best_round([5, 4, 3, 4, 4, 1], patience=4) == 6
