@@ -21,7 +21,7 @@ same way (see :mod:`heliotile.plans.models`).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -83,7 +83,7 @@ def tile_state(history: DataFrame, base_year: int, features: list[str] = TREND_F
     per feature, least-squares sums over non-null points (x = year - base_year)."""
     x = (F.col("year") - F.lit(base_year)).cast("double")
     aggs = [F.count(F.lit(1)).alias("rows"), F.max("year").alias("_last_year")]
-    latest_cols = [*features, *CARRIED, "panel_area_m2"]
+    latest_cols = [*features, *CARRIED, "panel_area_m2", "panel_area_lag1"]
     aggs.append(F.max_by(F.struct(*[F.col(c) for c in latest_cols]), F.col("year")).alias("_last"))
     for f in features:
         v = F.col(f).cast("double")
@@ -100,10 +100,16 @@ def tile_state(history: DataFrame, base_year: int, features: list[str] = TREND_F
         *[F.col(f"_last.{c}").cast("double").alias(c) for c in features],
         *[F.col(f"_last.{c}").alias(c) for c in CARRIED],
         F.col("_last.panel_area_m2").cast("double").alias("last_area"),
+        F.col("_last.panel_area_lag1").cast("double").alias("last_lag"),
         *[c for f in features for c in _sums(f)],
     )
 
 
+def first_lag() -> Column:
+    """Lag of the first forecast year: the latest area; a tile with one row keeps that row's lag."""
+    return F.when(F.col("rows") >= 2, F.col("last_area")).otherwise(F.col("last_lag"))
+
+
 def line_at(f: str, x: Column) -> Column:
     """Least-squares line of feature ``f`` from its sums, evaluated at ``x``."""
     n, sx, sy, sxx, sxy = (F.col(c) for c in _sums(f))
@@ -164,7 +170,7 @@ FORECAST_COLUMNS = [
 ]
 
 
-def _forecast_rows(scored: DataFrame, scenario: str, year: int) -> DataFrame:
+def _forecast_rows(scored: DataFrame, scenario: str, year: int, carried: Sequence[str]) -> DataFrame:
     return scored.select(
         F.lit(scenario).alias("scenario"), "tile", F.lit(year).cast("int").alias("year"),
         "unemployment_rate", "average_age", "total_population", "elderly_population", "young_population",
@@ -172,7 +178,7 @@ def _forecast_rows(scored: DataFrame, scenario: str, year: int) -> DataFrame:
         F.col("panel_area_lag1").cast("double").alias("panel_area_lag1"),
         F.col("p").alias("predicted_adoption_prob"), F.col("flag").alias("predicted_adoption_binary"),
         F.col("size").cast("double").alias("predicted_panel_area_raw"),
-        F.col("gated").alias("predicted_panel_area_m2"),
+        F.col("gated").alias("predicted_panel_area_m2"), *carried,
     )
 
 
@@ -190,13 +196,14 @@ def recursive_forecast(
     scorer: Scorer = fixed_scorer_frame,
     gate: tuple[float, float, float] = SC.DASHBOARD_GATE,
     run_name: str = "forecast",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Baseline and adjusted forecast rows for every year after the history up to ``target_year``.
 
     Each year projects the trends (refitted on history plus earlier projections),
     feeds the previous gated prediction back as the lag, scores and gates.  The
     two scenarios differ only in the target year, so one run of states serves
-    both and branches there.
+    both and branches there.  ``carried`` names columns of ``CARRIED`` to return as well.
     """
     spark = history.sparkSession
     base = _latest_year(history)
@@ -206,30 +213,30 @@ def recursive_forecast(
     root = f"{checkpoint_root(spark)}/heliotile-forecast/{run_name}-" + run_key(
         base, target_year, sorted(adjustments.items()), gate, content_key(history), scorer.__name__
     )
-    state = _stored(spark, f"{root}/state-{base}", lambda: tile_state(history, base).withColumn("lag", F.col("last_area")))
+    state = _stored(spark, f"{root}/state-{base}", lambda: tile_state(history, base).withColumn("lag", first_lag()))
     out: list[DataFrame] = []
     for year in range(base + 1, target_year + 1):
         x = float(year - base)
         prev = state
 
         def step(prev=prev, x=x, adj=None):
-            s = project(prev, x, adj).withColumn("panel_area_lag1", F.col("lag"))
+            s = project(prev, x, adj).withColumns({"panel_area_lag1": F.col("lag"), "year": F.lit(base + int(x))})
             return _score(s, scorer, gate)
 
         if year < target_year:
             scored = _stored(spark, f"{root}/scored-{year}", step)
-            rows = _forecast_rows(scored, "baseline", year)
+            rows = _forecast_rows(scored, "baseline", year, carried)
             out += [rows, rows.withColumn("scenario", F.lit("adjusted"))]
             nxt = add_point(scored.drop("p", "size", "flag"), x).withColumn("lag", F.col("gated")).drop("gated")
             state = nxt.select(*prev.columns)
         else:
             b = _stored(spark, f"{root}/scored-{year}-baseline", step)
             a = _stored(spark, f"{root}/scored-{year}-adjusted", lambda: step(adj=adjustments))
-            out += [_forecast_rows(b, "baseline", year), _forecast_rows(a, "adjusted", year)]
+            out += [_forecast_rows(b, "baseline", year, carried), _forecast_rows(a, "adjusted", year, carried)]
     res = out[0]
     for r in out[1:]:
         res = res.unionByName(r)
-    return res.select(*FORECAST_COLUMNS)
+    return res.select(*FORECAST_COLUMNS, *carried)
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,13 +281,10 @@ def scenario_feature_projection(
         raise ValueError(f"projection year {y} is not after the history's latest year {base}")
     s = tile_state(h, base)
     p = project(s, float(y - base), adjustments or {})
-    lag = F.when(F.col("rows") >= 2, F.col("last_area")).otherwise(F.col("_lag0"))
-    last_lag = h.where(F.col("year") == base).select("tile", F.col("panel_area_lag1").alias("_lag0"))
-    p = p.join(last_lag, "tile")
     return p.select(
         "tile", F.lit(y).cast("int").alias("year"), *TREND_FEATURES[:7],
         F.col("ev_points_164m").cast("double").alias("ev_points_164m"),
-        lag.cast("double").alias("panel_area_lag1"),
+        first_lag().alias("panel_area_lag1"),
         F.col("total_rooftops").cast("int"), F.col("tile_encoded").cast("int"),
     ).select(
         "tile", "year", "average_age", "elderly_population", "young_population", "total_population",

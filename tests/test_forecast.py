@@ -55,7 +55,7 @@ def _brute_force(rows, target, adjustments, gate):
                     v = max(v, lo) if lo is not None else v
                     v = min(v, hi) if hi is not None else v
                     row[f] = v
-            lag = last_pred.get(t, r["panel_area_m2"])
+            lag = last_pred.get(t, r["panel_area_m2"] if len(own) >= 2 else r["panel_area_lag1"])
             z = SC.FIXED_INTERCEPT + SC.FIXED_LAG * lag + SC.FIXED_UNEMPLOYMENT * row["unemployment_rate"] + SC.FIXED_ROOFTOPS * row["total_rooftops"]
             p = 1 / (1 + math.exp(-z))
             size = SC.FIXED_SIZE_LAG * lag + row["total_rooftops"]
