@@ -9,6 +9,7 @@ from heliotile.functions import geometry as G
 from heliotile.functions import projection as P
 from heliotile.functions import text as T
 from heliotile.operators import spatial as S
+from heliotile.session import job_path
 from heliotile.sources.tables import read_table
 
 AREAL_TYPES = ("Polygon", "MultiPolygon")
@@ -124,9 +125,7 @@ def assign_tile_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_assign_tile_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign districts and write the result partitioned by year; returns the written table."""
-    from heliotile.session import output_path
-
-    out = output_path(spark, "tile_districts")
+    out = job_path(spark, data_dir, "tile_districts")
     assign_tile_districts(spark, data_dir).write.mode("overwrite").partitionBy("year").parquet(out)
     return spark.read.parquet(out).select(
         "tile", F.col("year").cast("int"), "district_name", "district_number", "match_type", "distance_to_district_m"

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heliotile.functions import scoring as SC
-from heliotile.session import checkpoint_root, content_key, path_exists, run_key
+from heliotile.session import checkpoint_root, content_key, job_path, materialize, path_exists, run_key
 
 # The eight driver features projected by their per-tile trend.
 TREND_FEATURES = [
@@ -261,10 +261,13 @@ def scenario_forecast(
     return recursive_forecast(h, target, adjustments)
 
 
-def run_scenario_forecast(spark: SparkSession, data_dir: str, out: str, **kw) -> DataFrame:
-    """Write the forecast table keyed by (scenario, tile, year), partitioned by scenario and year."""
-    scenario_forecast(spark, data_dir, **kw).write.mode("overwrite").partitionBy("scenario", "year").parquet(out)
-    return spark.read.parquet(out)
+def run_scenario_forecast(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    """Write the forecast table keyed by (scenario, tile, year), with one folder per scenario
+    and year, and return the written table."""
+    rows = scenario_forecast(spark, data_dir, **kw)
+    out = job_path(spark, data_dir, "scenario_forecast")
+    rows.write.mode("overwrite").partitionBy("scenario", "year").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
 
 
 def scenario_feature_projection(
@@ -495,10 +498,18 @@ def forecast_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_export_of(scenario_forecast(spark, data_dir))
 
 
-def write_forecast_export(export: DataFrame, path: str, preview_rows: int = 100) -> DataFrame:
-    """Write the export as one CSV with a header (sorted by position), and return the preview rows."""
-    export.orderBy("position").coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-    return export.where(F.col("position") <= preview_rows)
+def write_csv_in_order(export: DataFrame, path: str) -> None:
+    """Write ``export`` as one CSV file with a header, in the order of its position column."""
+    one = export.repartition(1).sortWithinPartitions("position")
+    one.write.mode("overwrite").option("header", True).csv(path)
+
+
+def run_forecast_export(spark: SparkSession, data_dir: str, preview_rows: int = 100) -> DataFrame:
+    """Write the ordered export as one CSV, its first rows as a preview beside it, and return all rows."""
+    export = materialize(forecast_export(spark, data_dir), "forecast_export")
+    write_csv_in_order(export, job_path(spark, data_dir, "forecast_export"))
+    write_csv_in_order(export.where(F.col("position") <= preview_rows), job_path(spark, data_dir, "forecast_preview"))
+    return export
 
 
 def area_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

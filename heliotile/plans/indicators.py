@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliotile.functions import text as T
+from heliotile.session import job_path
 from heliotile.sources.tables import read_table
 
 # The seven panel series: output column, indicator label, variant label and the
@@ -84,9 +85,8 @@ def write_indicator_table(spark: SparkSession, data_dir: str, out: str) -> DataF
 
 
 def run_clean_indicator_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    from heliotile.session import output_path
-
-    return write_indicator_table(spark, data_dir, output_path(spark, "district_indicators"))
+    """Write the district indicator table under the output folder and return it."""
+    return write_indicator_table(spark, data_dir, job_path(spark, data_dir, "district_indicators"))
 
 
 def distinct_indicator_series(spark: SparkSession, data_dir: str) -> DataFrame:

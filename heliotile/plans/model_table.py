@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from heliotile.operators import ordering as O
 from heliotile.operators import stats as ST
 from heliotile.plans.panel import at_latest_year, with_area_lag
+from heliotile.session import job_path
 
 REQUIRED_YEAR = 2020
 MODEL_COLUMNS = [
@@ -87,16 +88,20 @@ def build_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_rows(spark, data_dir)
 
 
+def write_model_table(rows: DataFrame, out: str) -> DataFrame:
+    """Write model rows to ``out``, one folder per year, and return the written table."""
+    rows.write.mode("overwrite").partitionBy("year").parquet(out)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(out)
+    return stored.select(*MODEL_COLUMNS)
+
+
 def run_build_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the model table (partitioned by year) and the list of tiles removed for lacking
     the required year; return the written table."""
-    from heliotile.session import output_path
-
     inp = _inputs(spark, data_dir)
-    tiles_lacking(inp.panel).write.mode("overwrite").parquet(output_path(spark, "tiles_removed"))
-    out = output_path(spark, "model_table")
-    inp.model.write.mode("overwrite").partitionBy("year").parquet(out)
-    return spark.read.parquet(out).withColumn("year", F.col("year").cast("int")).select(*MODEL_COLUMNS)
+    tiles_lacking(inp.panel).write.mode("overwrite").parquet(job_path(spark, data_dir, "tiles_removed"))
+    rows = model_table(inp.panel, inp.table("pv_prices"), inp.ev)
+    return write_model_table(rows, job_path(spark, data_dir, "model_table"))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

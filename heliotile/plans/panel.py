@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from heliotile.plans.districts import assign_tiles, latest_delivery
 from heliotile.plans.indicators import clean_indicator_table
+from heliotile.session import job_path
 from heliotile.sources.tables import read_table
 
 SNAPSHOT_COLUMNS = [
@@ -73,11 +74,9 @@ def run_build_tile_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the panel as a job: quarantine invalid rows with a reason, write the panel
     partitioned by year (overwriting, so a rerun never duplicates), check that
     (tile, year) is unique, and return the written table."""
-    from heliotile.session import output_path
-
     snaps = read_table(spark, data_dir, "tile_snapshots")
-    quarantined_snapshots(snaps).write.mode("overwrite").parquet(output_path(spark, "panel_quarantine"))
-    out = output_path(spark, "tile_panel")
+    quarantined_snapshots(snaps).write.mode("overwrite").parquet(job_path(spark, data_dir, "panel_quarantine"))
+    out = job_path(spark, data_dir, "tile_panel")
     build_tile_panel(spark, data_dir).write.mode("overwrite").partitionBy("year").parquet(out)
     stored = spark.read.parquet(out).withColumn("year", F.col("year").cast("int")).select(*PANEL_COLUMNS)
     dup = stored.groupBy("tile", "year").count().where(F.col("count") > 1).limit(1).count()

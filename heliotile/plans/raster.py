@@ -7,13 +7,15 @@ response's pixels are generated by an ``explode`` of a pixel sequence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from heliotile.session import job_path
 from heliotile.sources.tables import read_table, spread_rows
 
 CELL_KEYS = ["area_id", "i", "j"]
 XML_PREFIX_HEX = "3C3F786D"  # the bytes '<?xm'
+BAND_ROWS = 1024  # grid rows of an area per written mosaic file
 GRID = 8  # cells per side of an area's request grid
 DEFAULT_LAYER = "orthophoto"
 DEFAULT_SERVICE = "https://maps.example.invalid/wms"
@@ -49,8 +51,24 @@ def accepted_tiles(responses: DataFrame) -> DataFrame:
     return a.join(best, [*CELL_KEYS, "fetched_at"], "left_semi")
 
 
+def _is_short() -> Column:
+    """Whether a tile's body holds fewer bytes than its pixels need."""
+    return F.coalesce(F.length("body") < F.col("width") * F.col("height") * 3, F.lit(True))
+
+
+def write_short_tiles(tiles: DataFrame, out: str) -> None:
+    """Write the accepted tiles whose body is too short to decode, with the reason."""
+    short = tiles.where(_is_short()).select(
+        *CELL_KEYS, "fetched_at", "width", "height", F.length("body").alias("bytes"), F.lit("short_body").alias("reason")
+    )
+    short.write.mode("overwrite").parquet(out)
+
+
 def pixels_of(tiles: DataFrame) -> DataFrame:
-    """One row per pixel of each tile: map position (pixel centre, north up) and r, g, b."""
+    """One row per pixel of each tile: map position (pixel centre, north up) and r, g, b.
+
+    Tiles with a short body give no pixels; ``write_short_tiles`` reports them.
+    """
     n = F.col("width") * F.col("height")
 
     def pixel(k):
@@ -58,7 +76,7 @@ def pixels_of(tiles: DataFrame) -> DataFrame:
         return F.struct(k.alias("_k"), byte(1).alias("r"), byte(2).alias("g"), byte(3).alias("b"))
 
     # each pixel is cut from the binary body before the rows multiply, so time grows with the pixels
-    t = tiles.where(F.length("body") >= n * 3).select(
+    t = tiles.where(~_is_short()).select(
         *CELL_KEYS, "fetched_at", "xmin", "xmax", "ymin", "ymax", "width", "height",
         F.inline(F.transform(F.sequence(F.lit(0), n - 1), pixel)),
     )
@@ -76,8 +94,13 @@ def pixels_of(tiles: DataFrame) -> DataFrame:
 
 
 def georeference_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pixel of each cell's latest accepted tile at its EPSG:25832 position."""
-    p = pixels_of(accepted_tiles(_responses(spark, data_dir)))
+    """Every pixel of each cell's latest accepted tile at its EPSG:25832 position.
+
+    Tiles too short to decode are written to a quarantine table.
+    """
+    tiles = accepted_tiles(_responses(spark, data_dir))
+    write_short_tiles(tiles, job_path(spark, data_dir, "short_tiles"))
+    p = pixels_of(tiles)
     return p.select("area_id", "i", "j", "px", "py", "x", "y", "r", "g", "b")
 
 
@@ -95,14 +118,18 @@ def mosaic_of(tiles: DataFrame) -> DataFrame:
 
 
 def raster_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each area's accepted tiles merged onto one pixel grid."""
-    return mosaic_of(accepted_tiles(_responses(spark, data_dir)))
-
-
-def write_mosaic(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Write the mosaic partitioned by area and return it."""
-    raster_mosaic(spark, data_dir).write.mode("overwrite").partitionBy("area_id").parquet(out)
-    return spark.read.parquet(out)
+    """Write the mosaic with one folder per area and return the written table.
+
+    Each file holds a band of ``BAND_ROWS`` grid rows of one area, so an area of
+    any size is written by many tasks and a small one gives a single file.
+    """
+    tiles = accepted_tiles(_responses(spark, data_dir))
+    write_short_tiles(tiles, job_path(spark, data_dir, "short_tiles"))
+    m = mosaic_of(tiles)
+    out = job_path(spark, data_dir, "raster_mosaic")
+    banded = m.repartition("area_id", F.floor(F.col("gy") / BAND_ROWS))
+    banded.write.mode("overwrite").partitionBy("area_id").parquet(out)
+    return spark.read.schema(m.schema).parquet(out).select(*m.columns)
 
 
 def request_manifest(

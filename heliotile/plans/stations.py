@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from heliotile.functions import text as T
 from heliotile.operators.spatial import radius_pairs
 from heliotile.plans.districts import latest_delivery
+from heliotile.session import job_path, materialize
 from heliotile.sources.tables import read_table
 
 CITY_POSTCODES = (80331, 81929)
@@ -54,11 +55,9 @@ def clean_charging_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_clean_charging_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine unusable city stations, write the cleaned table and return it."""
-    from heliotile.session import output_path
-
     reg = read_table(spark, data_dir, "charging_stations")
-    quarantined_stations(reg).write.mode("overwrite").parquet(output_path(spark, "station_quarantine"))
-    out = output_path(spark, "stations")
+    quarantined_stations(reg).write.mode("overwrite").parquet(job_path(spark, data_dir, "station_quarantine"))
+    out = job_path(spark, data_dir, "stations")
     clean_stations(reg).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(*STATION_COLUMNS)
 
@@ -128,13 +127,13 @@ def ev_proximity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_ev_proximity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the EV features and write them onto the model table's panel rows."""
-    from heliotile.session import output_path
+    """Compute the EV features of every panel row, write them onto the model table and return them."""
+    from heliotile.plans.model_table import model_table, write_model_table
 
     inp = _inputs(spark, data_dir)
-    out = output_path(spark, "panel_with_ev")
-    inp.panel.join(inp.ev, ["tile", "year"], "left").write.mode("overwrite").partitionBy("year").parquet(out)
-    return inp.ev
+    ev = materialize(inp.ev, "ev_features")
+    write_model_table(model_table(inp.panel, inp.table("pv_prices"), ev), job_path(spark, data_dir, "model_table"))
+    return ev
 
 
 def ev_coverage_count(spark: SparkSession, data_dir: str) -> DataFrame:

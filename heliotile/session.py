@@ -41,6 +41,11 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def job_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder of the table ``name`` that a job writes for ``data_dir``; every data folder has its own."""
+    return output_path(spark, name, run_key(data_dir.rstrip("/")))
+
+
 def run_key(*values: object) -> str:
     """Stable short key for a job's inputs and parameters (folder names for resumable state)."""
     h = hashlib.sha1(repr(values).encode("utf-8")).hexdigest()
