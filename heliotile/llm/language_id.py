@@ -93,7 +93,7 @@ def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
         start, end = np.repeat(start, parts) + step * LONGEST_WORD, np.repeat(end, parts)
         end = np.minimum(end, start + LONGEST_WORD)
     breaks = np.flatnonzero(data == 10)
-    if len(texts) > 1 and len(breaks) != len(texts) - 1:  # line breaks inside the texts don't part them
+    if len(breaks) != len(texts) - 1:  # line breaks inside the texts don't part them
         sizes = np.array([len(t.lower().encode()) for t in texts]) + 2
         breaks = np.cumsum(sizes)[:-1] - 1
     owner = np.searchsorted(breaks, start)

@@ -93,6 +93,8 @@ def test_language_is_learned_from_pieces(spark):
     assert [r.lang_pred for r in found] == ["en", "de", "und", "und", "und", "en"]
     assert all(0 <= r.score <= 1 for r in found) and np.isclose(found[2].score, 0)
     assert identify(spark.createDataFrame([], SCHEMA), model).count() == 0
+    alone = spark.createDataFrame([(1, "the dog\nis in\nthe house", "x")], SCHEMA).coalesce(1)  # a batch of one text with lines
+    assert [r.lang_pred for r in identify(alone, model).collect()] == ["en"]
 
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body class="has-sidebar">
