@@ -356,27 +356,61 @@ def cv_metrics(spark: SparkSession, makers: list, rows: DataFrame, k: int = 3) -
     return [got[s] for s in range(len(makers))]
 
 
+def forest_scores(rows: DataFrame, fold: int, make, trees: tuple[int, ...]) -> list[float | None]:
+    """R2 on one held-out fold for forests of each size in ``trees`` (rising).
+
+    A forest's trees are independent draws, so the larger forests reuse the trees
+    of the smaller ones: each step fits only the trees that it adds, and a forest
+    predicts the mean over its trees.  ``make(n, seed)`` gives an unfitted forest
+    of ``n`` trees.
+    """
+    held, total, before = rows.where(F.col("fold") == fold), F.lit(0.0), 0
+    for k, size in enumerate(trees):
+        model = make(size - before, k).fit(rows.where(F.col("fold") != fold))
+        held = model.transform(held).drop("features").withColumnRenamed("prediction", f"part_{k}")
+        total = total + F.col(f"part_{k}") * F.lit(float(size - before))
+        held, before = held.withColumn(f"mean_{k}", total / F.lit(float(size))), size
+    y = F.col(LABEL)
+    spread = F.var_pop(y) * F.count(y)
+    return list(held.agg(*[
+        F.when(spread > 0, 1.0 - F.sum((y - F.col(f"mean_{k}")) ** 2) / spread) for k in range(len(trees))
+    ]).first())
+
+
 def forest_grid_search(
     spark: SparkSession, data_dir: str, trees=(100, 200, 300), depths=(10, 20), min_leaf=(1, 2, 4), seed: int = 42
 ) -> DataFrame:
-    """Three-fold (by tile) cross-validated R2 of each forest setting; the best is refit and saved."""
+    """Three-fold (by tile) cross-validated R2 of each forest setting; the best is refit and saved.
+
+    Each fold is scored as soon as its forests are fitted, and these are then released.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     rows = tile_folds(_split_model_rows(spark, data_dir).where(F.col("split") == "train")).checkpoint()
-    grid = [(t, d, leaf) for t in trees for d in depths for leaf in min_leaf]
+    sizes = tuple(sorted(trees))
 
-    def make(t, d, leaf):
+    def forest(n, depth, leaf, seed):
         return Pipeline(stages=[
             assembler(GRID_FEATURES),
-            RandomForestRegressor(labelCol=LABEL, featuresCol="features", numTrees=t, maxDepth=d,
+            RandomForestRegressor(labelCol=LABEL, featuresCol="features", numTrees=n, maxDepth=depth,
                                   minInstancesPerNode=leaf, featureSubsetStrategy="all", seed=seed, maxBins=64),
         ])
 
-    scores = cv_metrics(spark, [lambda g=g: make(*g) for g in grid], rows)
-    results = [(*g, float(r2)) for g, (r2, _) in zip(grid, scores)]
-    best = max(results, key=lambda r: (r[3], -r[0], -r[1]))
-    model = make(*best[:3]).fit(rows)
-    model.write().overwrite().save(_model_path(spark, "forest_grid_best", data_dir))
+    shapes = [(d, leaf) for d in depths for leaf in min_leaf]
+    tasks = [(d, leaf, f) for d, leaf in shapes for f in range(3)]
+    with ThreadPoolExecutor(max_workers=search_parallelism(spark, len(tasks))) as pool:
+        scores = list(pool.map(
+            lambda t: forest_scores(rows, t[2], lambda n, k: forest(n, t[0], t[1], seed + k), sizes), tasks
+        ))
+    results = []
+    for (d, leaf), folds in zip(shapes, (scores[i:i + 3] for i in range(0, len(scores), 3))):
+        for t, per_fold in zip(sizes, zip(*folds)):
+            known = [r for r in per_fold if r is not None]
+            results.append((t, d, leaf, float(np.mean(known)) if known else None))
+    best = max(results, key=lambda r: (-np.inf if r[3] is None else r[3], -r[0], -r[1]))
+    forest(*best[:3], seed).fit(rows).write().overwrite().save(_model_path(spark, "forest_grid_best", data_dir))
     return spark.createDataFrame(
-        [(t, d, leaf, r2, (t, d, leaf) == best[:3]) for t, d, leaf, r2 in results],
+        [(*r, r[:3] == best[:3]) for r in results],
         "trees int, depth int, min_leaf int, mean_r2 double, best boolean",
     )
 
