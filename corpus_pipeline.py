@@ -50,8 +50,15 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: st
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Choose documents so that domains, languages and sources reach their target weights, none twice."""
-    return mix(documents, standard_levels(), epochs=1).select(documents.columns)
+    """Repeat documents so that domains, languages and sources reach their target weights.
+
+    A document that is read several times, four at most, comes as so many rows.  The
+    budget gives every domain at least its own tokens, so no domain shrinks for the
+    weights of the others.  Inside a domain, a language or source above its weight
+    is read in part.
+    """
+    mixed = mix(documents, standard_levels(), budget_share=None)
+    return mixed.withColumn("__copy", F.explode(F.sequence(F.lit(1), "epochs_read"))).select(documents.columns)
 
 
 def encode_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

@@ -63,10 +63,18 @@ def leaf_budgets(
     return out.drop("room")
 
 
+def _covering_budget(leaves: DataFrame, level: str, weights: Mapping[str, float]) -> float:
+    """The least budget whose split by weight gives each node of the top level all of its tokens."""
+    sizes = leaves.groupBy(level).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
+    given = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair))[F.col(level)] if weights else F.lit(None)
+    nodes = sizes.withColumn("weight", F.coalesce(given.cast("double"), F.lit(1.0))).where("weight > 0")
+    return nodes.agg(F.coalesce(F.sum("weight") * F.max(F.col("tokens") / F.col("weight")), F.lit(0.0))).first()[0]
+
+
 def mix(
     documents: DataFrame,
     levels: Mapping[str, tuple[Column, Mapping[str, float]]],
-    budget_share: float = 0.75,
+    budget_share: float | None = 0.75,
     epochs: int = 4,
     seed: int = 17,
     id_column: str = "doc_id",
@@ -76,7 +84,8 @@ def mix(
 
     ``levels`` names the tree's levels from the top; each has the column that gives
     a row's node and target weights by node (1 for nodes not named; 0 shuts a node
-    out).  The whole budget is ``budget_share`` times the corpus's tokens, and no
+    out).  The whole budget is ``budget_share`` times the corpus's tokens; None takes
+    the least budget that gives each node of the top level all of its tokens.  No
     document is read more than ``epochs`` times.  A leaf with budget for two and a
     half epochs reads all of its documents twice and the first half, by tokens, of
     the third epoch's order.  The order is a hash of seed, epoch and id, so a rerun
@@ -94,8 +103,12 @@ def mix(
         rows.select(*names, F.coalesce(F.col(id_column).cast("string"), F.lit("")).alias("id"), text_tokens(F.col(text_column)).alias("n"))
     )
     leaves = checkpointed(counted.groupBy(*names).agg(F.sum("n").alias("tokens")))
-    total = leaves.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
-    budgets = leaf_budgets(leaves, names, [w for _, w in levels.values()], budget_share * total, epochs)
+    weights = [w for _, w in levels.values()]
+    if budget_share is None:
+        budget = _covering_budget(leaves, names[0], weights[0])
+    else:
+        budget = budget_share * leaves.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
+    budgets = leaf_budgets(leaves, names, weights, budget, epochs)
     whole = F.floor(F.col("budget") / F.col("tokens") + F.lit(1e-9))
     budgets = checkpointed(
         budgets.withColumn("whole", whole.cast("int")).withColumn("rest", F.col("budget") - F.col("whole") * F.col("tokens"))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from heliotile.llm import quality
 from heliotile.llm.mixing import mix
 from heliotile.llm.url_filter import RULES, filter_urls
@@ -45,6 +46,16 @@ def test_mix_hits_weights_and_passes_on_what_a_leaf_cannot_use(spark):
     assert mix(table.limit(0), levels).count() == 0
 
 
+def test_pipeline_mix_repeats_documents_to_reach_the_domain_weights(spark):
+    # tokens: long 16,000, medium 20,000, short 2,000; medium read once is 40 % of 50,000
+    sizes = [1600] * 10 + [200] * 100 + [20] * 100
+    table = spark.createDataFrame([(i, "word " * n, "en", "s") for i, n in enumerate(sizes)], "doc_id long, text string, lang string, source string")
+    read = [r.doc_id for r in corpus_pipeline.mix_sources(spark, table, "").collect()]
+    assert set(read) == set(range(len(sizes)))
+    used = {n: sum(n for i in read if sizes[i] == n) for n in (1600, 200, 20)}
+    assert used == {1600: pytest.approx(25_000, abs=1600), 200: 20_000, 20: pytest.approx(5_000, abs=20)}
+
+
 def test_quality_separates_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.01"
     documents, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
