@@ -67,23 +67,32 @@ def _fit(rows: DataFrame, view: str, ridge: float = 1e-3) -> LogisticRegressionM
     return LogisticRegression(regParam=ridge, maxIter=25).fit(training)
 
 
+def _chosen_ids(documents: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
+    """About ``sample`` labelled ids of ``documents`` and as many unlabelled ones, or all; ``label`` is null for the latter."""
+    marks = labels.where("quality is not null").groupBy("doc_id").agg((F.avg("quality") >= 0.5).cast("double").alias("label"))
+    ids = documents.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).join(marks, "doc_id", "left")
+    ids = checkpointed(ids)
+    rows = {r.known: r.n for r in ids.groupBy(F.col("label").isNotNull().alias("known")).agg(F.sum("n").alias("n")).collect()}
+    share = {known: int(min(1.0, sample / max(1, rows.get(known, 0))) * 1_000_000_000) for known in (True, False)}
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(1_000_000_000))
+    return ids.where(place < F.when(F.col("label").isNotNull(), share[True]).otherwise(share[False])).select("doc_id", "label")
+
+
 def train(
     documents: DataFrame, labels: DataFrame, sample: int = 40_000, rounds: int = 3, sure: float = 0.97
 ) -> Column:
     """Fit both views by co-training; the result is the combined log-odds as an expression over them.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1; repeated labels are averaged).
-    About ``sample`` documents, chosen by a hash of their id, take part: those with a
-    label train and, one in four, calibrate; those without are the pool that the
-    views label for each other when at least ``sure``.  With labels of one kind or
-    none the result is a constant in favour of keeping.
+    About ``sample`` documents with a label take part, all if there are fewer: they
+    train and, one in four, calibrate.  About ``sample`` others are the pool that the
+    views label for each other when at least ``sure``.  Both are chosen by a hash of
+    the id; rows without an id take no part.  With labels of one kind or none the
+    result is a constant in favour of keeping.
     """
-    share = min(1.0, sample / max(1, documents.count()))
-    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(1_000_000))
-    few = place < int(share * 1_000_000)
-    marks = labels.where(few & F.col("quality").isNotNull()).groupBy("doc_id").agg((F.avg("quality") >= 0.5).cast("double").alias("label"))
-    chosen = with_views(documents.select("doc_id", "text", "lang", "source").where(few))
-    seen = join_small(chosen.select("doc_id", "text_view", "metadata_view"), checkpointed(marks), ["doc_id"])
+    ids = checkpointed(_chosen_ids(documents, labels, sample))
+    seen = with_views(join_small(documents.select("doc_id", "text", "lang", "source"), ids, ["doc_id"], "inner"))
+    seen = seen.select("doc_id", "text_view", "metadata_view", "label")
     seen = checkpointed(seen.withColumn("aside", F.pmod(F.xxhash64("doc_id", F.lit("aside")), F.lit(4)) == 0).repartition(4))
     known, pool = seen.where("label is not null"), seen.where("label is null")
     kinds = {(r.aside, r.label) for r in known.groupBy("aside", "label").count().collect()}

@@ -67,3 +67,12 @@ def test_quality_separates_held_out_labels(spark, data_root):
     odd = spark.createDataFrame([(1, None, None, None), (2, "", "en", "s")], "doc_id long, text string, lang string, source string")
     assert quality.score_quality(odd, log_odds).count() == 2
     assert quality.score_quality(odd, quality.train(odd, labels.limit(0))).where("keep").count() == 2
+
+
+def test_quality_learns_from_few_labels_in_a_large_table(spark):
+    # made-up texts: every third one is shouted symbols; 1 document in 53 has a label
+    text = lambda i: "#$% BUY!!! " * (20 + i % 7) if i % 3 == 0 else f"The river town {i} kept its old mill, and people still visit. " * (3 + i % 5)
+    documents = spark.createDataFrame([(i, text(i), "en", "s") for i in range(6000)], "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(0, 6000, 53)], "doc_id long, quality int")
+    scored = quality.score_quality(documents, quality.train(documents, labels, sample=200, rounds=1))
+    assert scored.where(F.col("keep") != (F.col("doc_id") % 3 > 0)).count() < 60
