@@ -15,9 +15,9 @@ _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
     "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
-#: Elements that never hold article text.
+#: Elements that never hold article text; forms are judged by what they hold, as some pages lie in one.
 _NEVER = {
-    "aside", "audio", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object",
+    "aside", "audio", "button", "canvas", "dialog", "footer", "head", "iframe", "menu", "nav", "noscript", "object",
     "script", "select", "style", "svg", "template", "textarea", "title", "video",
 }
 #: Words of class, id and role that mark parts around an article.
@@ -28,6 +28,8 @@ _AROUND = re.compile(
     re.IGNORECASE,
 )
 _WHOLE = {"html", "body", "main", "article"}
+#: Elements that an article's wrapper holds, and how surely.
+_TITLE = {"main": 2, "h1": 2, "article": 1}
 _ENDS_PARAGRAPH = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 
@@ -37,6 +39,7 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parent, self.tag, self.dropped = [-1], ["#page"], [False]
+        self.marked, self.title = [False], [0]  # named like a part around an article; holds one's title
         self.open: list[tuple[str, int]] = [("#page", 0)]  # open elements with the block node they lie in
         self.blocks: list[tuple[int, str, int]] = []  # node, text, characters inside links
         self.parts: list[str] = []
@@ -64,8 +67,12 @@ class _Page(HTMLParser):
         node = self.open[-1][1]
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        around = tag not in _WHOLE and (tag in _NEVER or hidden or bool(marks and _AROUND.search(marks)))
-        if tag in _INLINE and not around:
+        around = tag not in _WHOLE and (tag in _NEVER or hidden)
+        named = bool(marks and _AROUND.search(marks))
+        if named and tag in _INLINE:  # highlighted code names its parts "comment" and the like
+            named = tag != "code" and not any(name in ("pre", "code") for name, _ in self.open)
+        marked = tag == "form" or (named and tag not in _WHOLE)
+        if tag in _INLINE and not around and not marked:
             self.open.append((tag, node))
             self.in_link += tag == "a"
             return
@@ -84,6 +91,8 @@ class _Page(HTMLParser):
         self.parent.append(node)
         self.tag.append(tag)
         self.dropped.append(self.dropped[node] or around)
+        self.marked.append(marked)
+        self.title.append(0 if named or self.dropped[-1] else _TITLE.get(tag, 0))
         self.open.append((tag, len(self.parent) - 1))
 
     def handle_endtag(self, tag: str) -> None:
@@ -101,21 +110,70 @@ class _Page(HTMLParser):
                 self.linked += len(data)
 
 
+def _score(text: str) -> int:
+    """Points of a text block for its length and commas."""
+    return 1 + text.count(",") + min(len(text) // 100, 3) if len(text) >= 25 else 0
+
+
+def _without_parts_around(page: _Page) -> list[tuple[int, str, int]]:
+    """The page's blocks outside marked elements, and inside those that wrap the article.
+
+    A marked element is a wrapper if it has more points than all text found so far
+    and holds the page's title.  Where no text with points is found that way, the
+    marked element with the most points is one.
+    """
+    if not any(page.marked):
+        return page.blocks
+    count = len(page.parent)
+    area = [0] * count  # the innermost marked element around each node, 0 for none
+    for node in range(1, count):
+        area[node] = node if page.marked[node] else area[page.parent[node]]
+    own, size, title = [0.0] * count, [0] * count, [0] * count
+    for node, text, links in page.blocks:
+        own[area[node]] += _score(text) * (1 - links / len(text))
+        size[area[node]] += len(text)
+    for node in range(count):
+        title[area[node]] = max(title[area[node]], page.title[node])
+    marked = [n for n in range(1, count) if page.marked[n]]
+    whole, best_title = own.copy(), title.copy()
+    for node in reversed(marked):
+        up = area[page.parent[node]]
+        whole[up] += whole[node]
+        best_title[up] = max(best_title[up], best_title[node])
+    marked.sort(key=lambda n: (-whole[n], n))  # an element comes before those inside it
+    kept, points, found = {0}, own[0], title[0]
+    for node in marked:
+        if whole[node] <= points:
+            break
+        if area[page.parent[node]] in kept and best_title[node] > (0 if not found else 1):
+            kept.add(node)
+            points, found = points + own[node], max(found, title[node])
+    for node in marked:
+        # a lone notice beside a short text is no article
+        if points or not whole[node] or (whole[node] < 8 and any(size[n] for n in kept)):
+            break
+        if node not in kept and area[page.parent[node]] in kept:
+            kept.add(node)
+            points += own[node]
+    return [block for block in page.blocks if area[block[0]] in kept]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one per line; empty if the page has none."""
     page = _Page()
     page.feed(html or "")
     page.close()
     page.flush()
-    if not page.blocks:
+    blocks = _without_parts_around(page)
+    if not blocks:
         return ""
     count = len(page.parent)
     points, length, linked = [0.0] * count, [0] * count, [0] * count
-    for node, text, links in page.blocks:
+    for node, text, links in blocks:
         length[node] += len(text)
         linked[node] += links
-        if len(text) >= 25:
-            share = 1 + text.count(",") + min(len(text) // 100, 3)
+        share = _score(text)
+        if share:
             # headings and paragraphs score what holds them; bare text scores its own container
             at = page.parent[node] if page.tag[node] in {*_ENDS_PARAGRAPH, "li", "pre", "td", "blockquote"} else node
             for level in range(5):
@@ -145,7 +203,7 @@ def main_text(html: str | None) -> str:
                 keep[node] = keep[node] or text_like or value[node] >= max(10, 0.2 * value[best])
     for node in range(1, count):
         keep[node] = keep[node] or keep[page.parent[node]]
-    return "\n".join(text for node, text, _ in page.blocks if keep[node])
+    return "\n".join(text for node, text, _ in blocks if keep[node])
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
@@ -156,7 +214,8 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     with the share of its text that is links.  The best element, or the article
     element around it, is kept with those siblings that read like text.  Menus,
     headers, footers, sidebars, notices, adverts, forms, scripts and reader
-    comments are left out wherever they stand.
+    comments are left out wherever they stand, but an element that is only named
+    like one of them and wraps the article stays.
 
     Pages are read whole.  Null, empty or text-free pages give an empty text.
     Existing columns of the two names are replaced.

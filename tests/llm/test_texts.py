@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from heliotile.llm.bpe import encode_texts
-from heliotile.llm.html_text import extract_main_text
+from heliotile.llm.html_text import extract_main_text, main_text
 from heliotile.llm.language_id import identify, train
 from heliotile.llm.ngram_join import jaccard_groups
 from heliotile.llm.token_cache import count_tokens
@@ -111,3 +111,21 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     expected = "Tea & cake\nThe first paragraph, with commas, is long enough to score points.\nThe second one is long enough as well."
     assert [r.text for r in found] == [expected, "", "", "Short.", "deep"]
     assert [r.n_chars for r in found] == [len(r.text) for r in found]
+
+
+def test_main_text_keeps_an_article_inside_a_marked_wrapper():
+    # made-up page; its comments are longer than the article
+    first, second = "The first paragraph, with commas, is long enough to score.", "The second one is long enough to score as well."
+    body = f"<h1>Tea</h1><p>{first}</p><p>{second}</p>"
+    comments = '<div class="comments">' + "<article class='comment-body'><p>Great, thanks, I have learned so much from it!</p></article>" * 9 + "</div>"
+    expected = f"Tea\n{first}\n{second}"
+    for start, end in (
+        ("<div>", "</div>"), ('<div class="has-sidebar">', "</div>"), ("<form>", "</form>"),
+        ('<div class="has-sidebar"><div class="site sticky-footer">', "</div></div>"),
+    ):
+        assert main_text(f"<body>{start}<div>{body}</div>{comments}{end}</body>") == expected
+        assert main_text(f"<body>{start}<div>{body}</div>{end}{comments}</body>") == expected
+    assert main_text(f'<div class="has-sidebar"><p>{first}</p></div>') == first
+    code = '<pre><code class="hljs"><span class="hljs-comment"># add them all</span> total = sum(prices)</code></pre>'
+    assert main_text(f"<article><p>{first}</p>{code}</article>") == f"{first}\n# add them all total = sum(prices)"
+    assert main_text('<p>Short.</p><div class="cookies"><p>We use cookies, many of them, for reasons of our own.</p></div>') == "Short."
