@@ -18,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliotile.llm.common import checkpointed
+from heliotile.llm.common import checkpointed, join_small
 from heliotile.llm.text_hash import span_hashes, word_spans
 
 #: Longest word, and longest piece, in bytes; longer runs of letters count as several words.
 LONGEST_WORD, LONGEST_PIECE = 24, 12
 #: Bytes of text that are worked on at once; a longer text is worked on alone.
 CHUNK = 2_000_000
+#: Numbers that the forward recursion over all languages holds at once.
+FORWARD_CELLS = 40_000_000
 _NOT_LETTER = np.ones(256, dtype=bool)
 _NOT_LETTER[97:123] = False
 _NOT_LETTER[128:] = False
@@ -112,6 +114,10 @@ def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 
 def word_log_probabilities(pieces: Pieces, probability: np.ndarray, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Log probability of each word (row) in each language, over all segmentations."""
+    step = max(1, FORWARD_CELLS // ((words.shape[1] + 1) * max(1, probability.shape[1])))
+    if len(words) > step:
+        parts = [slice(at, at + step) for at in range(0, len(words), step)]
+        return np.concatenate([word_log_probabilities(pieces, probability, words[p], lengths[p]) for p in parts])
     forward = np.zeros((words.shape[1] + 1, len(words), probability.shape[1]))
     forward[0] = 1.0
     for start, end, rows, piece in pieces.find(words, lengths):
@@ -145,16 +151,18 @@ def train(
 ) -> tuple[list[str], np.ndarray, str]:
     """Fit piece probabilities on rows of ``text`` and ``language``.
 
-    At most about ``sample`` rows, chosen by a hash of their text, are used.  Word
-    counts per language are gathered by Spark; each round sums expected piece
-    counts over them and brings back one number per piece and language.
+    About ``sample`` rows of each language, chosen by a hash of all their columns,
+    are used, and all rows of a language that has fewer.  Word counts per language
+    are gathered by Spark; each round sums expected piece counts over them and
+    brings back one number per piece and language.
     """
     with open(vocabulary_path, encoding="ascii") as file:
         ranks = file.read()
     shared = labelled.sparkSession.sparkContext.broadcast(ranks)
     labelled = labelled.where("text is not null and language is not null")
-    share = min(1.0, sample / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = checkpointed(labelled.groupBy("language").agg((F.lit(float(sample)) / F.count("*")).alias("share")))
+    place = F.pmod(F.xxhash64(*labelled.columns), F.lit(1_000_000_000)) / 1e9
+    chosen = join_small(labelled.withColumn("place", place), sizes, ["language"], "inner").where("place < share")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -258,7 +266,7 @@ def train_on_documents(documents: DataFrame, tokenizer_dir: str | None = None) -
     """Train on the labelled documents outside the held-out third; a null id isn't used."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     usable = documents.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    return train(usable.select("text", F.col("lang").alias("language")), path)
+    return train(usable.select("doc_id", "text", F.col("lang").alias("language")), path)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,3 +129,13 @@ def test_main_text_keeps_an_article_inside_a_marked_wrapper():
     code = '<pre><code class="hljs"><span class="hljs-comment"># add them all</span> total = sum(prices)</code></pre>'
     assert main_text(f"<article><p>{first}</p>{code}</article>") == f"{first}\n# add them all total = sum(prices)"
     assert main_text('<p>Short.</p><div class="cookies"><p>We use cookies, many of them, for reasons of our own.</p></div>') == "Short."
+
+
+def test_rare_languages_are_learned_from_a_large_table(spark):
+    # made-up labelled sentences: German has 2 rows of 602
+    rows = [(f"the cat and dog number {i} went to the house", "en") for i in range(600)]
+    rows += [("der hund und die katze gehen in das haus", "de"), ("das ist was sie sich schon gedacht haben", "de")]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    model = train(spark.createDataFrame(rows, "text string, language string"), path, sample=20)
+    found = identify(spark.createDataFrame([(1, "die katze ist in das haus gegangen", "x"), (2, "the dog went", "x")], SCHEMA), model)
+    assert [r.lang_pred for r in found.orderBy("doc_id").collect()] == ["de", "en"]
