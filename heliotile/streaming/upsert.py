@@ -9,7 +9,9 @@ after a newer row never replaces it.
 State lives in a folder the caller names (on the cluster's shared storage):
 
 * ``panel/v=<n>``   - the panel after version n, written in full;
-* ``applied/v=<n>`` - which deliveries (or stream batches) version n added;
+* ``applied/v=<n>`` - which deliveries (or stream batches) version n added, with
+  their row count and content hash, so a file delivered again with other rows is
+  merged again;
 * ``quarantine/``   - invalid delivery rows with their reason.
 
 A version counts only once its ``applied`` entry is complete, and that entry
@@ -29,6 +31,7 @@ from heliotile.session import path_exists
 
 KEYS = ["tile", "year"]
 STORED_COLUMNS = ["tile", "year", *SNAPSHOT_COLUMNS, "source_file", "ingested_at"]
+APPLIED_SCHEMA = "source_file string, panel string, version int, n_rows long, content string"
 
 
 def merge_latest(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
@@ -69,10 +72,11 @@ class PanelStore:
     def applied(self) -> DataFrame:
         vs = self.committed_versions()
         if not vs:
-            return self.spark.createDataFrame([], "source_file string")
-        return self.spark.read.parquet(*[f"{self.root}/applied/v={v}" for v in vs]).select("source_file")
+            return self.spark.createDataFrame([], APPLIED_SCHEMA)
+        return self.spark.read.schema(APPLIED_SCHEMA).parquet(*[f"{self.root}/applied/v={v}" for v in vs])
 
-    def commit(self, merged: DataFrame, added: list[str]) -> int:
+    def commit(self, merged: DataFrame, added: list[tuple[str, int | None, str | None]]) -> int:
+        """Store the panel with the (name, row count, content hash) of what it added."""
         vs = self.committed_versions()
         v = (vs[-1] + 1) if vs else 0
         fs, jvm = self._fs()
@@ -83,7 +87,7 @@ class PanelStore:
         panel_path = f"{self.root}/panel/v={v}.{attempt}"
         merged.write.mode("errorifexists").parquet(panel_path)
         # the version becomes visible through a committed pointer to its panel folder
-        self.spark.createDataFrame([(s, panel_path) for s in added], "source_file string, panel string").write.mode(
+        self.spark.createDataFrame([(s, panel_path, v, n, content) for s, n, content in added], APPLIED_SCHEMA).write.mode(
             "overwrite"
         ).parquet(f"{self.root}/applied/v={v}")
         return v
@@ -100,24 +104,40 @@ def read_panel(store: PanelStore) -> DataFrame | None:
     return store.spark.read.parquet(_panel_path(store, vs[-1])).select(*STORED_COLUMNS)
 
 
+def delivery_contents(deliveries: DataFrame) -> DataFrame:
+    """Row count and content hash of each source_file, whatever the order of its rows."""
+    columns = sorted(c for c in deliveries.columns if c != "source_file")
+    # hashing skips nulls, so their places are hashed too
+    row = F.xxhash64(*columns, *(F.col(c).isNull() for c in columns)).cast("decimal(20,0)")
+    return deliveries.groupBy("source_file").agg(F.count("*").alias("n_rows"), F.sum(row).cast("string").alias("content"))
+
+
 def apply_deliveries(store: PanelStore, deliveries: DataFrame) -> DataFrame | None:
-    """Merge every delivery (rows grouped by source_file) not yet applied; returns the panel.
+    """Merge every delivery (rows grouped by source_file) that is new or has changed; returns the panel.
 
-    Invalid rows go to quarantine.  Deliveries already recorded are skipped, so
-    applying the same delivery twice is a no-op.
+    Invalid rows go to quarantine, once each.  A delivery whose rows are those
+    recorded last under its name is skipped, so applying it twice is a no-op.  A
+    changed row replaces the stored one of the same file and time.
     """
-    done = store.applied()
-    new = deliveries.join(F.broadcast(done.distinct()), "source_file", "left_anti") if store.committed_versions() else deliveries
-    names = [r[0] for r in new.select("source_file").distinct().collect()]
-    if not names:
+    last = store.applied().groupBy("source_file").agg(F.max_by(F.struct("n_rows", "content"), F.coalesce("version", F.lit(-1))).alias("last"))
+    found = delivery_contents(deliveries).join(last, "source_file", "left")
+    same = F.col("last.n_rows").eqNullSafe(F.col("n_rows")) & F.col("last.content").eqNullSafe(F.col("content"))
+    added = [tuple(r) for r in found.where(~same).select("source_file", "n_rows", "content").collect()]
+    if not added:
         return read_panel(store)
+    names = store.spark.createDataFrame([(a[0],) for a in added], "name string")
+    new = deliveries.join(F.broadcast(names), F.col("source_file").eqNullSafe(F.col("name")), "left_semi")
     reason = quarantine_reason(new)
-    new.withColumn("reason", reason).where(F.col("reason").isNotNull()).write.mode("append").parquet(
-        f"{store.root}/quarantine"
-    )
+    invalid = new.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    quarantine = f"{store.root}/quarantine"
+    if path_exists(store.spark, quarantine):
+        invalid = invalid.exceptAll(store.spark.read.schema(invalid.schema).parquet(quarantine))
+    invalid.write.mode("append").parquet(quarantine)
     valid = new.where(reason.isNull())
-    merged = merge_latest(read_panel(store), valid)
-    store.commit(merged, names)
+    stored = read_panel(store)
+    if stored is not None:
+        stored = stored.join(valid.select(*KEYS, "source_file", "ingested_at"), [*KEYS, "source_file", "ingested_at"], "left_anti")
+    store.commit(merge_latest(stored, valid), added)
     return read_panel(store)
 
 
@@ -179,7 +199,7 @@ def stream_upsert(
             f"{root}/quarantine/batch={batch_id}"
         )
         merged = merge_latest(read_panel(store), batch.where(reason.isNull()))
-        store.commit(merged, [tag])
+        store.commit(merged, [(tag, None, None)])
 
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:

@@ -43,6 +43,22 @@ def test_batch_upsert_is_latest_and_rerunnable(spark):
     assert spark.read.parquet(f"{root}/b3/quarantine").where(F.col("panel_area_m2") < 0).count() == 1
 
 
+def test_changed_delivery_under_a_known_name_is_merged_again(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = _rows()
+    U.panel_snapshot_upsert_into(spark, spark.createDataFrame(rows, SCHEMA), root)
+    # made-up second delivery of the same file: a lower area at the same time, a new tile and a new invalid row
+    fix = rows[3]
+    rows[3] = (*fix[:6], 8.0, *fix[7:])
+    rows += [("t3", *fix[1:]), ("t4", *fix[1:6], -1.0, *fix[7:])]
+    for _ in range(2):
+        out = U.panel_snapshot_upsert_into(spark, spark.createDataFrame(rows, SCHEMA), root)
+        assert {r.tile: r.panel_area_m2 for r in out.collect()} == {"t1": 8.0, "t2": 0.0, "t3": 9.0}
+        assert sorted(r.tile for r in spark.read.parquet(f"{root}/quarantine").collect()) == ["t2", "t4"]
+        versions = U.PanelStore(spark, root).committed_versions()
+    assert len(versions) == 3  # two groups of files, then the changed one
+
+
 def test_stream_upsert_matches_batch(spark):
     df = spark.createDataFrame(_rows(), SCHEMA)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
