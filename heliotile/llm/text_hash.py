@@ -13,6 +13,8 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 #: A fixed random number per byte; capital A-Z share the numbers of a-z.
 _CODE = np.random.default_rng(20_240_229).integers(1, 2**63, 256, dtype=np.uint64)
+#: The same numbers where capitals count as letters of their own.
+CASED = _CODE.copy()
 _CODE[65:91] = _CODE[97:123]
 _powers = np.ones((2, 1), dtype=np.uint64)
 
@@ -52,11 +54,11 @@ def word_spans(text: np.ndarray, space: np.ndarray = _SPACE) -> tuple[np.ndarray
     return edge[0::2], edge[1::2]
 
 
-def span_hashes(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A hash of the bytes of each span, A-Z read as a-z."""
+def span_hashes(text: np.ndarray, start: np.ndarray, end: np.ndarray, code: np.ndarray = _CODE) -> np.ndarray:
+    """A hash of the bytes of each span; A-Z are read as a-z unless ``code`` is ``CASED``."""
     power, inverse = _power_table(len(text))
     sums = np.zeros(len(text) + 1, dtype=np.uint64)
-    np.cumsum(_CODE[text] * power[: len(text)], out=sums[1:])
+    np.cumsum(code[text] * power[: len(text)], out=sums[1:])
     return mix((sums[end] - sums[start]) * inverse[start])
 
 
