@@ -56,13 +56,16 @@ def assign_points(points: DataFrame, keys: list[str], lon: str, lat: str, distri
     nearest areal feature boundary is a 'nearest' match.  Null coordinates give
     'no_coords' with null distance.
     """
-    layer = areal_features(districts).select("feature_index", "geom")
-    edges = S.layer_edges(layer, "feature_index")
     utm = P.to_utm(F.col(lon), F.col(lat))
     pts = points.select(*keys, F.col(lon), F.col(lat)).where(
         F.col(lon).isNotNull() & F.col(lat).isNotNull()
     ).select(*keys, utm["x"].alias("_ux"), utm["y"].alias("_uy"))
-    pts = pts.checkpoint()
+    return assign_positions(pts.checkpoint(), keys, districts)
+
+
+def assign_positions(pts: DataFrame, keys: list[str], districts: DataFrame) -> DataFrame:
+    """As :func:`assign_points` for positions ``_ux``, ``_uy`` in EPSG:25832 metres; ``pts`` is read twice."""
+    edges = S.layer_edges(areal_features(districts).select("feature_index", "geom"), "feature_index")
     exact = S.points_in_polygons(pts, keys, "_ux", "_uy", edges, "feature_index")
     misses = pts.join(exact.select(*keys), keys, "left_anti")
     near = S.nearest_features(misses, keys, "_ux", "_uy", edges, "feature_index")

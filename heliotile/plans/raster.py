@@ -52,8 +52,9 @@ def accepted_tiles(responses: DataFrame) -> DataFrame:
 
 
 def _is_short() -> Column:
-    """Whether a tile's body holds fewer bytes than its pixels need."""
-    return F.coalesce(F.length("body") < F.col("width") * F.col("height") * 3, F.lit(True))
+    """Whether a tile has no pixels or its body holds fewer bytes than they need."""
+    pixels = F.col("width") * F.col("height")
+    return F.coalesce((pixels < 1) | (F.length("body") < pixels * 3), F.lit(True))
 
 
 def write_short_tiles(tiles: DataFrame, out: str) -> None:
@@ -104,10 +105,23 @@ def georeference_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("area_id", "i", "j", "px", "py", "x", "y", "r", "g", "b")
 
 
+def area_grids(tiles: DataFrame) -> DataFrame:
+    """Per area the bounds of its accepted tiles and its pixel size (null if no tile can be decoded).
+
+    The grid starts at (xmin, ymax) and runs east and south.
+    """
+    decoded = lambda side, pixels: F.max(F.when(~_is_short(), side / F.col(pixels)))
+    return tiles.groupBy("area_id").agg(
+        F.min("xmin").alias("xmin"), F.max("xmax").alias("xmax"), F.min("ymin").alias("ymin"), F.max("ymax").alias("ymax"),
+        decoded(F.col("xmax") - F.col("xmin"), "width").alias("pixel_width"),
+        decoded(F.col("ymax") - F.col("ymin"), "height").alias("pixel_height"),
+    )
+
+
 def mosaic_of(tiles: DataFrame) -> DataFrame:
     """Per area, pixels on one grid from the area's origin; later fetches win overlaps
     (ties to larger i, then larger j); uncovered cells give no row."""
-    origin = tiles.groupBy("area_id").agg(F.min("xmin").alias("_ox"), F.max("ymax").alias("_oy"))
+    origin = area_grids(tiles).select("area_id", F.col("xmin").alias("_ox"), F.col("ymax").alias("_oy"))
     p = pixels_of(tiles).join(origin, "area_id")
     gx = F.floor((F.col("x") - F.col("_ox")) / F.col("_dx")).cast("int")
     gy = F.floor((F.col("_oy") - F.col("y")) / F.col("_dy")).cast("int")
