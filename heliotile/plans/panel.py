@@ -128,15 +128,18 @@ def new_tiles(spark: SparkSession, data_dir: str, before: int = 2020, after: int
     )
 
 
-def balanced_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def balanced_rows(p: DataFrame) -> DataFrame:
     """Rows of tiles observed in every distinct panel year (relational division)."""
-    p = _panel(spark, data_dir).select("tile", "year", "panel_area_m2")
     per_tile = p.groupBy("tile").agg(F.count_distinct("year").alias("_n"))
     total = p.agg(F.count_distinct("year").alias("_n"))
     full = per_tile.join(F.broadcast(total), "_n").select("tile")
     return p.join(full, "tile", "left_semi")
 
 
+def balanced_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balanced_rows(_panel(spark, data_dir).select("tile", "year", "panel_area_m2"))
+
+
 def require_period_tiles(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """Tiles with no panel row in ``year``, with their row count and year span."""
     p = _panel(spark, data_dir)
