@@ -39,24 +39,46 @@ def _run_hashes(word: np.ndarray, size: int, base: int) -> np.ndarray:
     return mix(run)
 
 
-def _phrases(text: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each phrase of ``words`` words its anchor and two hashes of it.
+def _words(text: np.ndarray) -> np.ndarray:
+    return span_hashes(text, *word_spans(text), CASED)
 
-    The anchor is the smallest hash of a shorter run inside the phrase.  It depends on
-    the phrase alone, so equal phrases have equal anchors, and neighbours mostly share one.
+
+def _anchors(word: np.ndarray, words: int) -> np.ndarray:
+    """For each phrase of ``words`` words the smallest hash of a shorter run inside it.
+
+    It depends on the phrase alone, so equal phrases have equal anchors, and neighbours
+    mostly share one.
     """
-    word = span_hashes(text, *word_spans(text), CASED)
     short = _run_hashes(word, min(ANCHOR_WORDS, words), 0x9E3779B97F4A7C15)
     count = max(0, len(word) - words + 1)
     anchor = short[:count].copy()
     for k in range(1, len(short) - count + 1 if count else 0):
         np.minimum(anchor, short[k : k + count], out=anchor)
+    return anchor.view(np.int64)
+
+
+def _phrases(word: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes, of 64 and 31 bits, for each phrase of ``words`` words."""
     first, second = _run_hashes(word, words, 0xD1342543DE82EF95), _run_hashes(word, words, 0xAF251AF3B0F025B5)
-    return anchor.view(np.int64), first.view(np.int64), (second >> _U(33)).astype(np.int32)
+    return first.view(np.int64), (second >> _U(33)).astype(np.int32)
+
+
+def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which of ``values`` the sorted array ``ordered`` holds."""
+    at = np.searchsorted(ordered, values)
+    return ordered[np.minimum(at, len(ordered) - 1)] == values if len(ordered) else np.zeros(len(values), dtype=bool)
+
+
+def _joined(parts: list[tuple[np.ndarray, ...]], names: dict[str, type]) -> pa.RecordBatch:
+    """One Arrow batch of the columns of all ``parts``."""
+    columns = zip(*parts, strict=True) if parts else [[]] * len(names)
+    arrays = [pa.array(np.concatenate([*c, np.empty(0, kind)]).astype(kind)) for c, kind in zip(columns, names.values(), strict=True)]
+    return pa.RecordBatch.from_arrays(arrays, [*names])
 
 
-def _share(document: int) -> int:
-    return 1 + int(mix(np.array([document]).astype(np.uint64))[0] % _U(SHARES))
+def _shares(runs: np.ndarray, docs: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """0 for most runs; rows of common ones get a number from 1 on by their document."""
+    return np.where(_among(runs, common), 1 + mix(docs.astype(np.uint64)) % _U(SHARES), 0)
 
 
 def _common_runs(texts: DataFrame, words: int) -> np.ndarray:
@@ -65,8 +87,8 @@ def _common_runs(texts: DataFrame, words: int) -> np.ndarray:
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text in utf8(batch.column("text")):
-                anchor, first, _ = _phrases(text, words)
-                yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate([anchor, first])))], ["run"])
+                word = _words(text)
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate([_anchors(word, words), _phrases(word, words)[0]])))], ["run"])
 
     every = max(1, texts.count() // SAMPLE_DOCUMENTS)
     sample = texts.where(F.pmod(F.xxhash64("doc"), F.lit(every)) == 0)
@@ -109,10 +131,10 @@ def _repeats(texts: DataFrame, copies: DataFrame, words: int) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text in zip(batch.column("doc").to_pylist(), utf8(batch.column("text")), strict=True):
-                run = np.unique(_phrases(text, words)[0])
-                share = np.where(np.isin(run, common.value), _share(doc), 0).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(run), pa.array(share), pa.array(np.full(len(run), doc))], ["run", "share", "doc"])
+            runs = [np.unique(_anchors(_words(text), words)) for text in utf8(batch.column("text"))]
+            run = np.concatenate([*runs, np.empty(0, np.int64)])
+            doc = np.repeat(batch.column("doc").to_numpy(), [len(r) for r in runs])
+            yield _joined([(run, _shares(run, doc, common.value), doc)], {"run": np.int64, "share": np.int32, "doc": np.int64})
 
     same_run = Window.partitionBy("run", "share")
     shared = (
@@ -125,20 +147,20 @@ def _repeats(texts: DataFrame, copies: DataFrame, words: int) -> DataFrame:
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text in enumerate(utf8(batch.column("text"))):
-                doc = batch.column("doc")[row].as_py()
-                anchor, first, second = _phrases(text, words)
-                start = np.flatnonzero(np.isin(anchor, batch.column("runs")[row].values.to_numpy()))
-                first, second = first[start], second[start]
-                share = np.where(np.isin(first, common.value), _share(doc), 0).astype(np.int32)
-                columns = [first, second, share, np.full(len(start), doc), start.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["h1", "h2", "share", "doc", "start"])
+            runs, parts = batch.column("runs"), []
+            for row, (doc, text) in enumerate(zip(batch.column("doc").to_pylist(), utf8(batch.column("text")), strict=True)):
+                word = _words(text)
+                start = np.flatnonzero(_among(_anchors(word, words), np.sort(runs[row].values.to_numpy())))
+                first, second = _phrases(word, words)
+                parts.append((first[start], second[start], _shares(first[start], np.full(len(start), doc), common.value), np.full(len(start), doc), start))
+            yield _joined(parts, {"h1": np.int64, "h2": np.int32, "share": np.int32, "doc": np.int64, "start": np.int32})
 
     place = F.struct("doc", "start")
     held = texts.join(shared, "doc").mapInArrow(phrases, "h1 long, h2 int, share int, doc long, start int")
     held = held.withColumn("first", F.min(place).over(Window.partitionBy("h1", "h2", "share")))
     # each share of a common phrase has an earliest place; all but one of these come after another share's
-    least = held.where(F.col("share") > 0).where(F.col("doc") == F.col("first.doc"))
+    # (one condition, so that the rows are filtered after the shuffle, which both branches then share)
+    least = held.where(F.when(F.col("doc") == F.col("first.doc"), F.col("share")) > 0)
     least = least.withColumn("first", F.min(place).over(Window.partitionBy("h1", "h2")))
     later = held.unionByName(least).where(F.col("doc") > F.col("first.doc"))
     found = later.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "first"))).alias("found"))
@@ -179,7 +201,7 @@ def _read_phrases(texts: DataFrame, repeats: DataFrame, words: int) -> DataFrame
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["source", "start", "phrase"])
 
     places = repeats.groupBy(F.col("source").alias("doc")).agg(F.collect_set("start").alias("starts"))
-    return texts.join(places, "doc").mapInArrow(read, "source long, start int, phrase binary").distinct()
+    return texts.join(places, "doc").mapInArrow(read, "source long, start int, phrase binary")
 
 
 def _split(phrase: bytes, words: int) -> list[bytes]:
@@ -194,19 +216,23 @@ def _removed(texts: list[list[bytes]], docs: list[int | None], known: dict[bytes
 
     ``known`` has phrases with the smallest id of a document they were read from.
     """
-    numbers: dict[bytes, int] = {}
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    numbers = {word: n for n, word in enumerate({word for phrase in known for word in phrase.split()}, 1)}
+    # the automaton looks through a node's branches one by one, so a word is spelled with three digits of their own ranges
+    base = 2 + int(len(numbers) ** (1 / 3))
+    spell = lambda n: chr(1 + n % base) + chr(1 + base + n // base % base) + chr(1 + 2 * base + n // base**2)
+    spelled, unknown = {word: spell(n) for word, n in numbers.items()}, spell(0)
+    automaton = ahocorasick.Automaton()
     for phrase, source in known.items():
-        key = tuple(numbers.setdefault(word, len(numbers) + 1) for word in phrase.split())
-        automaton.add_word(key, (len(key), source))
+        split = phrase.split()
+        automaton.add_word("".join([spelled[word] for word in split]), (len(split), source))
     automaton.make_automaton()
     for split, doc in zip(texts, docs, strict=True):
         edges = np.zeros(len(split) + 1, dtype=np.int64)
-        if known and doc is not None and split:
-            for end, (length, source) in automaton.iter(tuple([numbers.get(word, 0) for word in split])):
+        if known and doc is not None:
+            for end, (length, source) in automaton.iter("".join([spelled.get(word, unknown) for word in split])):
                 if source < doc:
-                    edges[end + 1 - length] += 1
-                    edges[end + 1] -= 1
+                    edges[end // 3 + 1 - length] += 1
+                    edges[end // 3 + 1] -= 1
         yield np.cumsum(edges[:-1]) > 0
 
 
