@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -16,14 +17,14 @@ from tokenizers import Tokenizer
 from heliotile.llm.common import checkpointed
 from heliotile.session import output_path, run_key
 
-#: Pieces of text whose counts a task remembers; the memory is emptied when full.
+#: Pieces of text whose counts a task remembers, and those it has met once; each memory is emptied when full.
 REMEMBERED = 500_000
 
 CACHE_SCHEMA = "tokenizer string, content string, n_tokens long"
 
 
 class TokenCounter:
-    """Counts tokens as the ``tokenizers`` library does, asking it once per distinct piece.
+    """Counts tokens as the ``tokenizers`` library does, remembering the counts of pieces that come again.
 
     Byte-level vocabularies of this kind start a new token at a space that follows a
     visible character, so a text may be cut there and each piece, with its space, be
@@ -31,10 +32,13 @@ class TokenCounter:
     """
 
     def __init__(self, tokenizer_json: str) -> None:
+        # Spark already keeps every core busy with a task of its own
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_str(tokenizer_json)
         self.library.no_truncation()
         self.library.no_padding()
         self.remembered: dict[str, int] = {}
+        self.met: set[str] = set()
         specials = {t.content for t in self.library.get_added_tokens_decoder().values()}
         # texts that may not be cut at every space: white space on both sides of one, or before a last one, or special strings
         self.whole = re.compile("|".join([r"\s \s", r"\s \Z", *map(re.escape, specials)]))
@@ -46,15 +50,23 @@ class TokenCounter:
         if self.whole.search(text):
             return self._ask([text])[0]
         first, *rest = text.split(" ")
-        if len(self.remembered) > REMEMBERED:
-            self.remembered.clear()
         known = self.remembered
-        try:
-            return self._ask([first])[0] + sum(map(known.__getitem__, rest))
-        except KeyError:
-            new = [*{*rest}.difference(known)]
-            known.update(zip(new, self._ask([f" {p}" for p in new]), strict=True))
-            return self._ask([first])[0] + sum(map(known.__getitem__, rest))
+        new = [p for p in rest if p not in known]
+        again = self.met.intersection(new)
+        if again:
+            if len(known) > REMEMBERED:
+                known.clear()
+                new = rest
+            known.update(zip(again, self._ask([f" {p}" for p in again]), strict=True))
+            self.met -= again
+            new = [p for p in new if p not in known]
+        if len(self.met) > REMEMBERED:
+            self.met.clear()
+        self.met.update(new)
+        # pieces met for the first time are counted together; most never come again
+        together = " ".join([first, *new])
+        asked = [first, *[f" {p}" for p in new]] if self.whole.search(together) else [together]
+        return sum(self._ask(asked)) + sum(map(known.get, rest, repeat(0)))
 
 
 _counters: dict[str, TokenCounter] = {}
@@ -113,12 +125,12 @@ def count_tokens(
             counts = [counter.count(t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("content"), pa.array(counts, pa.int64())], ["content", "n_tokens"])
 
-    texts = rows.where("id is not null").join(missing.where("id is not null").select("id").distinct().hint("shuffle_hash"), "id", "left_semi")
-    nameless = rows.where("id is null")
+    # a null id or one of several texts finds its row by the content
+    texts = rows.withColumn("content", F.sha2("text", 256)).alias("t")
+    wanted = missing.hint("shuffle_hash").alias("m")
+    texts = texts.join(wanted, F.expr("t.id <=> m.id and t.content = m.content"), "left_semi")
     new = checkpointed(
-        texts.unionByName(nameless)
-        .select(F.sha2("text", 256).alias("content"), "text")
-        .mapInArrow(encode, "content string, n_tokens long")
+        texts.select("content", "text").mapInArrow(encode, "content string, n_tokens long").groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
     )
     new.select(F.lit(version).alias("tokenizer"), "content", "n_tokens").write.mode("append").parquet(cache_path)
     counts = stored.unionByName(new).groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))

@@ -77,6 +77,8 @@ def test_token_counts_use_and_extend_the_cache(spark, texts, tmp_path):
             text = "no id" if row.doc_id is None else texts[row.doc_id] or ""
             count = len(library.encode(text, add_special_tokens=False).ids)
             assert (row.n_tokens, row.n_bytes, row.over_limit) == (count, len(text.encode()), count > 20)
+    again = [*rows, rows[3], (3, texts[4], "x"), (None, "no id", "x")]  # repeated rows and ids
+    assert count_tokens(spark.createDataFrame(again, SCHEMA), path, cache).count() == len(again)
     stored = spark.read.parquet(cache)
     assert stored.count() == stored.select("content").distinct().count() == len({t or "" for t in texts}) + 1
 
