@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heliotile.llm.common import checkpointed, join_small
@@ -77,7 +77,7 @@ def _profile(words: int):
 
 
 def _leading_columns(words: int, percent: int, rank):
-    """Per row: the rarest columns, of which a similar row must share at least one, and the sizes of its blocks."""
+    """Per row: the rarest columns in order, of which a similar row must share at least one, and the sizes of its blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = rank.value
@@ -90,7 +90,7 @@ def _leading_columns(words: int, percent: int, rank):
                 take = size - -(-percent * size // 100) + 1 if size else 0
                 # the frequency class goes into the top bits, so one number orders and names a column
                 key = (order[(grams >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(57)) | (grams >> np.uint64(7))
-                values.append(np.partition(key, take - 1)[:take] if take < size else key)
+                values.append(np.sort(np.partition(key, take - 1)[:take] if take < size else key))
                 offsets.append(offsets[-1] + len(values[-1]))
             flat = np.concatenate(values).view(np.int64) if values else np.empty(0, dtype=np.int64)
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
@@ -241,37 +241,33 @@ def jaccard_groups(
     described = checkpointed(
         texts.mapInArrow(_leading_columns(words, percent, rank), "id long, columns array<long>, sizes array<int>").join(one_each, "id")
     )
-    postings = described.select("id", "size", F.explode("columns").alias("column"))
     fits = f"100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)"
-    uses = postings.groupBy("column").agg(F.count("*").alias("uses")).where("uses > 1")
-    shared = checkpointed(postings.join(uses, "column"))
+    # most leading columns belong to one document; counting where they are dealt to drops those before anything is stored
+    postings = described.select("id", F.posexplode("columns").alias("place", "column"))
+    shared = checkpointed(
+        postings.withColumn("uses", F.count("*").over(Window.partitionBy("column"))).where("uses > 1").withColumn("place", F.col("place").cast("short"))
+    )
     # the document whose leading columns are used most lies in the middle of its near copies
-    middle = shared.groupBy("id").agg(F.sum("uses").alias("weight"))
+    middle = shared.groupBy("id").agg(F.sum("uses").alias("weight")).join(one_each, "id")
     hubs = shared.join(middle, "id").groupBy("column").agg(F.max(F.struct("weight", "id", "size")).alias("hub"))
-    started = checkpointed(
-        shared.join(hubs, "column").select(
-            "column",
-            F.col("id").alias("a"), F.col("size").alias("a_size"),
-            F.col("hub.id").alias("b"), F.col("hub.size").alias("b_size"),
-        )
-    )
+    started = shared.select("column", F.col("id").alias("a")).join(hubs, "column").select("a", F.col("hub.id").alias("b"), F.col("hub.size").alias("b_size"))
+    started = started.where("a != b").groupBy("a", "b", "b_size").agg(F.count("*").alias("shared"))
     pair = ["a", "b", "a_size", "b_size"]
     # each document is first checked against the one hub that it shares most leading columns with
-    counted = started.where("a != b").where(fits).groupBy(*pair).agg(F.count("*").alias("shared"))
+    counted = started.join(one_each.select(F.col("id").alias("a"), F.col("size").alias("a_size")), "a").where(fits)
     likely = counted.groupBy("a", "a_size").agg(F.max(F.struct("shared", "b", "b_size")).alias("hub")).select("a", "a_size", "hub.b", "hub.b_size")
     likely = checkpointed(likely)
     near_hub = _verified(likely, described, texts, words, percent)
     group = connected_components(near_hub, "a", "b").withColumnRenamed("component_id", "grouped")
-    grouped = (
-        started.select("column", F.col("a").alias("id"), F.col("a_size").alias("size"))
+    members = checkpointed(
+        shared.select("id").distinct()
+        .join(one_each, "id")
         .join(group, "id", "left")
         .join(likely.select(F.col("a").alias("id"), F.col("b").alias("home")), "id", "left")
         .withColumns({"grouped": F.coalesce("grouped", "id"), "home": F.coalesce("home", "id")})
     )
-    grouped = checkpointed(grouped)
 
     # documents of one hub that are still apart: whole blocks of rows are multiplied
-    members = grouped.select("id", "grouped", "home").distinct()
     apart = members.groupBy("home").agg(F.min("grouped").alias("low"), F.max("grouped").alias("high"), F.count("*").alias("n"))
     apart = apart.where("low < high").select("home", F.ceil(F.col("n") / ROW_BLOCK).cast("int").alias("parts"))
     placed = checkpointed(
@@ -287,10 +283,15 @@ def jaccard_groups(
         .groupBy("home", "low", "high")
         .applyInArrow(lambda table: _block_product(table, percent), "a long, b long")
     )
-    split = grouped.groupBy("column").agg(F.min("grouped").alias("low"), F.max("grouped").alias("high")).where("low < high")
-    open_rows = grouped.join(split.select("column"), "column", "left_semi")
-    side = lambda name: open_rows.select("column", F.col("id").alias(name), F.col("size").alias(f"{name}_size"), F.col("grouped").alias(f"{name}_group"), F.col("home").alias(f"{name}_home"))
-    across = side("a").join(side("b"), "column").where("a_group < b_group and a_home != b_home").where(fits).select(pair).distinct()
+    # documents of different hubs that share a leading column: its places in both rows bound what they can have in common,
+    # as nothing before the first shared column is shared
+    same_column = Window.partitionBy("column")
+    open_rows = shared.select("id", "column", "place").join(members, "id")
+    open_rows = open_rows.withColumns({"low": F.min("grouped").over(same_column), "high": F.max("grouped").over(same_column)})
+    open_rows = checkpointed(open_rows.where("low < high").drop("low", "high"))
+    side = lambda name: open_rows.select("column", F.col("id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("size", "place", "grouped", "home")])
+    reach = f"{100 + percent} * least(a_size - a_place, b_size - b_place) >= {percent} * (a_size + b_size)"
+    across = side("a").join(side("b"), "column").where("a_grouped < b_grouped and a_home != b_home").where(fits).where(reach).select(pair).distinct()
     between = _verified(across, described, texts, words, percent)
 
     links = copies.unionByName(near_hub).unionByName(within).unionByName(between)
