@@ -43,14 +43,16 @@ def _number_lists(rows: list[np.ndarray], width: int) -> pa.ListArray:
 
 
 def _profile(words: int):
-    """Per row: set size and a 128-bit digest of the set.  Per task: its frequent sketch counters."""
+    """Per row: set size, a 128-bit digest of the set and the sizes of its blocks.  Per task: its frequent sketch counters."""
+    names = ["id", "size", "h1", "h2", "sizes", "slot", "uses"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(SLOTS, dtype=np.int64)
         for batch in batches:
-            sizes, first, second = [], [], []
+            sizes, first, second, blocks = [], [], [], []
             for text in utf8(batch.column("text")):
                 grams = shingle_set(text, words)
+                blocks.append(np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=SIZE_BLOCKS))
                 np.add.at(seen, (grams >> np.uint64(44)).astype(np.int64), 1)
                 sizes.append(len(grams))
                 first.append(int(grams.sum(dtype=np.uint64)))
@@ -62,31 +64,30 @@ def _profile(words: int):
                     pa.array(sizes, pa.int64()),
                     pa.array(np.array(first, dtype=np.uint64).view(np.int64)),
                     pa.array(np.array(second, dtype=np.uint64).view(np.int64)),
+                    _number_lists(blocks, SIZE_BLOCKS),
                     none,
                     none,
                 ],
-                ["id", "size", "h1", "h2", "slot", "uses"],
+                names,
             )
         often = np.flatnonzero(seen > 8 + 4 * seen.mean())
         none = pa.nulls(len(often), pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [none, none, none, none, pa.array(often), pa.array(seen[often])], ["id", "size", "h1", "h2", "slot", "uses"]
-        )
+        no_sizes = pa.nulls(len(often), pa.list_(pa.int32()))
+        yield pa.RecordBatch.from_arrays([none, none, none, none, no_sizes, pa.array(often), pa.array(seen[often])], names)
 
     return run
 
 
 def _leading_columns(words: int, percent: int, rank):
-    """Per row: the rarest columns in order, of which a similar row must share at least one, and the sizes of its blocks."""
+    """Per row: the rarest columns in order, of which a similar row must share at least one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = rank.value
         for batch in batches:
-            offsets, values, sizes = [0], [], []
+            offsets, values = [0], []
             for text in utf8(batch.column("text")):
                 grams = shingle_set(text, words)
                 size = len(grams)
-                sizes.append(np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=SIZE_BLOCKS))
                 take = size - -(-percent * size // 100) + 1 if size else 0
                 # the frequency class goes into the top bits, so one number orders and names a column
                 key = (order[(grams >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(57)) | (grams >> np.uint64(7))
@@ -94,15 +95,13 @@ def _leading_columns(words: int, percent: int, rank):
                 offsets.append(offsets[-1] + len(values[-1]))
             flat = np.concatenate(values).view(np.int64) if values else np.empty(0, dtype=np.int64)
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), lists, _number_lists(sizes, SIZE_BLOCKS)], ["id", "columns", "sizes"]
-            )
+            yield pa.RecordBatch.from_arrays([batch.column("id"), lists], ["id", "columns"])
 
     return run
 
 
 def _column_blocks(words: int):
-    """Per row: its set dealt to blocks of columns, and the sizes of fine blocks."""
+    """Per row: its other columns, its set dealt to blocks of columns, and the sizes of fine blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,9 +116,10 @@ def _column_blocks(words: int):
             flat = pa.array(np.concatenate(values)) if values else pa.array([], pa.int64())
             inner = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), flat)
             rows = pa.array(np.arange(0, len(cuts), COLUMN_BLOCKS), pa.int32())
+            kept = [name for name in batch.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.ListArray.from_arrays(rows, inner), _number_lists(fine, FINE_BLOCKS)],
-                ["id", "blocks", "sizes"],
+                [*map(batch.column, kept), pa.ListArray.from_arrays(rows, inner), _number_lists(fine, FINE_BLOCKS)],
+                [*kept, "blocks", "sizes"],
             )
 
     return run
@@ -151,12 +151,14 @@ def _within_sizes(pairs: DataFrame, sized: DataFrame, percent: int) -> DataFrame
 
 def _verified(pairs: DataFrame, described: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the threshold; whole sets move only for pairs that the bounds leave."""
+    def blocked(pairs: DataFrame, *columns: str) -> DataFrame:
+        wanted = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+        rows = join_small(texts, wanted, ["id"], "left_semi")
+        return checkpointed(rows.mapInArrow(_column_blocks(words), "id long, blocks array<array<long>>, sizes array<int>").select("id", *columns))
+
     pairs = _within_sizes(pairs, described, percent)
-    wanted = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    sets = checkpointed(
-        join_small(texts, wanted, ["id"], "left_semi").mapInArrow(_column_blocks(words), "id long, blocks array<array<long>>, sizes array<int>")
-    )
-    pairs = _within_sizes(pairs, sets, percent)
+    pairs = _within_sizes(pairs, blocked(pairs, "sizes"), percent)
+    sets = blocked(pairs, "blocks")
     side = lambda name: sets.select(F.col("id").alias(name), F.col("blocks").alias(f"{name}_blocks"))
     return checkpointed(
         pairs.join(side("b"), "b").join(side("a"), "a").where(_similar_enough("a_blocks", "b_blocks", percent)).select("a", "b")
@@ -224,7 +226,7 @@ def jaccard_groups(
     gives an empty result.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    profiled = checkpointed(texts.mapInArrow(_profile(words), "id long, size long, h1 long, h2 long, slot long, uses long"))
+    profiled = checkpointed(texts.mapInArrow(_profile(words), "id long, size long, h1 long, h2 long, sizes array<int>, slot long, uses long"))
     rows = profiled.where("slot is null").select("id", "size", "h1", "h2")
 
     # frequency classes of the sketch's counters: at most SLOTS small numbers, whatever the corpus
@@ -237,13 +239,13 @@ def jaccard_groups(
     classes = checkpointed(sets.groupBy("h1", "h2", "size").agg(F.min("id").alias("first")))
     copies = sets.join(classes, ["h1", "h2", "size"]).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     one_each = classes.groupBy(F.col("first").alias("id")).agg(F.max("size").alias("size"))
+    folded = checkpointed(copies.select(F.col("a").alias("id")).distinct().join(one_each, "id", "left_anti"))
 
-    described = checkpointed(
-        texts.mapInArrow(_leading_columns(words, percent, rank), "id long, columns array<long>, sizes array<int>").join(one_each, "id")
-    )
+    described = profiled.where("size > 0 and id is not null").select("id", "sizes")
+    leading = texts.where("id is not null").mapInArrow(_leading_columns(words, percent, rank), "id long, columns array<long>")
     fits = f"100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)"
     # most leading columns belong to one document; counting where they are dealt to drops those before anything is stored
-    postings = described.select("id", F.posexplode("columns").alias("place", "column"))
+    postings = join_small(leading, folded, ["id"], "left_anti").select("id", F.posexplode("columns").alias("place", "column"))
     shared = checkpointed(
         postings.withColumn("uses", F.count("*").over(Window.partitionBy("column"))).where("uses > 1").withColumn("place", F.col("place").cast("short"))
     )
@@ -273,11 +275,11 @@ def jaccard_groups(
     placed = checkpointed(
         members.join(apart, "home").select("id", "home", "parts", F.pmod(F.xxhash64("id", F.lit("part")), F.col("parts")).cast("int").alias("part"))
     )
-    sets = join_small(texts, placed.select("id"), ["id"], "left_semi").mapInArrow(
-        _column_blocks(words), "id long, blocks array<array<long>>, sizes array<int>"
-    )
+    # the texts, not the larger sets, meet their places, and rows of one id may both be multiplied
+    sets = join_small(texts, placed, ["id"], "inner").select("id", "text", "home", "parts", "part")
+    sets = sets.mapInArrow(_column_blocks(words), "id long, home long, parts int, part int, blocks array<array<long>>, sizes array<int>")
     within = checkpointed(
-        placed.join(sets.drop("sizes").dropDuplicates(["id"]), "id")
+        sets.drop("sizes")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select("home", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "id", "part", "blocks")
         .groupBy("home", "low", "high")
