@@ -33,6 +33,11 @@ _NOT_LETTER[128:] = False
 _LETTER = re.compile(r"[^\W\d_]")
 
 
+def _has_letter(text: str) -> bool:
+    """Whether a text holds a letter; the pattern also finds signs such as fractions and raised digits."""
+    return any(found[0].isalpha() for found in _LETTER.finditer(text))
+
+
 class Pieces:
     """The vocabulary's pieces that can occur inside one word, found by hash."""
 
@@ -245,7 +250,7 @@ def identify(documents: DataFrame, model: tuple[list[str], np.ndarray, str], tex
                 for k in range(len(names)):
                     total[at:stop, k] = np.bincount(owner, weights=logs[word, k], minlength=stop - at)
                 at = stop
-            known = np.array([bool(names) and _LETTER.search(t) is not None for t in texts], dtype=bool)
+            known = np.array([bool(names) and _has_letter(t) for t in texts], dtype=bool)
             best = total.argmax(axis=1) if names else np.zeros(len(texts), dtype=int)
             odds = np.exp(total - total.max(axis=1, keepdims=True)) if names else np.ones((len(texts), 1))
             score = np.where(known, 1 / odds.sum(axis=1), 0.0)

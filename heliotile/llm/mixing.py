@@ -111,12 +111,12 @@ def mix(
     budgets = leaf_budgets(leaves, names, weights, budget, epochs)
     whole = F.floor(F.col("budget") / F.col("tokens") + F.lit(1e-9))
     budgets = checkpointed(
-        budgets.withColumn("whole", whole.cast("int")).withColumn("rest", F.col("budget") - F.col("whole") * F.col("tokens"))
+        budgets.withColumn("__whole", whole.cast("int")).withColumn("rest", F.col("budget") - F.col("__whole") * F.col("tokens"))
     )
 
-    place = lambda i: F.xxhash64(F.lit(seed), F.col("whole"), i)
+    place = lambda i: F.xxhash64(F.lit(seed), F.col("__whole"), i)
     slice_of = lambda p: F.shiftrightunsigned(p.bitwiseXOR(F.lit(-(2**63))), 52).cast("int")
-    ordered = join_small(counted, budgets.select(*names, "whole", "rest"), names, "inner")
+    ordered = join_small(counted, budgets.select(*names, "__whole", "rest"), names, "inner")
     ordered = ordered.withColumn("place", place(F.col("id"))).withColumn("slice", slice_of(F.col("place")))
     slices = ordered.groupBy(*names, "slice", "rest").agg(F.sum("n").alias("n"))
     running = Window.partitionBy(*names).orderBy("slice")
@@ -131,15 +131,15 @@ def mix(
     last = checkpointed(last)
     ties = join_small(ordered, last, [*names, "slice"], "inner").groupBy(*names, "slice", "spare", "place").agg(F.sum("n").alias("n"))
     within = Window.partitionBy(*names, "slice").orderBy("place")
-    stop = ties.withColumn("upto", F.sum("n").over(within)).where("upto > spare").groupBy(*names).agg(F.min("place").alias("stop"))
-    plan = checkpointed(budgets.select(*names, "whole").join(stop, names, "left"))
+    stop = ties.withColumn("upto", F.sum("n").over(within)).where("upto > spare").groupBy(*names).agg(F.min("place").alias("__stop"))
+    plan = checkpointed(budgets.select(*names, "__whole").join(stop, names, "left"))
     # a leaf without a stop has room for its whole partial epoch only if its budget is that large, i.e. never above tokens
-    again = F.when(F.col("stop").isNull(), 0).when(place(F.coalesce(F.col(id_column).cast("string"), F.lit(""))) < F.col("stop"), 1).otherwise(0)
+    again = F.when(F.col("__stop").isNull(), 0).when(place(F.coalesce(F.col(id_column).cast("string"), F.lit(""))) < F.col("__stop"), 1).otherwise(0)
     return (
         join_small(rows, plan, names, "inner")
-        .withColumn("epochs_read", (F.col("whole") + again).cast("int"))
+        .withColumn("epochs_read", (F.col("__whole") + again).cast("int"))
         .where("epochs_read > 0")
-        .drop(*names, "whole", "stop")
+        .drop(*names, "__whole", "__stop")
     )
 
 

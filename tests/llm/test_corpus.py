@@ -43,6 +43,8 @@ def test_mix_hits_weights_and_passes_on_what_a_leaf_cannot_use(spark):
     assert {r.epochs_read for r in chosen if r.source == "b"} == {1, 2}
     again = mix(table, levels, budget_share=6800 / 9100, epochs=2).collect()
     assert sorted(map(str, again)) == sorted(map(str, chosen))
+    clashing = mix(table.selectExpr("*", "1 whole", "2 stop"), levels, budget_share=6800 / 9100, epochs=2)
+    assert clashing.where("whole = 1 and stop = 2").count() == len(chosen)
     assert mix(table.limit(0), levels).count() == 0
 
 

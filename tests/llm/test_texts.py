@@ -90,9 +90,9 @@ def test_language_is_learned_from_pieces(spark):
     labelled = spark.createDataFrame([(t, "en") for t in english] + [(t, "de") for t in german], "text string, language string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     model = train(labelled, path)
-    tests = ["the dog is in the house", "die katze ist in das haus gegangen", "123 !?", "", None, "the " * 50_000]
+    tests = ["the dog is in the house", "die katze ist in das haus gegangen", "123 !?", "", None, "the " * 50_000, "25² ½"]
     found = identify(spark.createDataFrame([(i, t, "x") for i, t in enumerate(tests)], SCHEMA), model).orderBy("doc_id").collect()
-    assert [r.lang_pred for r in found] == ["en", "de", "und", "und", "und", "en"]
+    assert [r.lang_pred for r in found] == ["en", "de", "und", "und", "und", "en", "und"]
     assert all(0 <= r.score <= 1 for r in found) and np.isclose(found[2].score, 0)
     assert identify(spark.createDataFrame([], SCHEMA), model).count() == 0
     alone = spark.createDataFrame([(1, "the dog\nis in\nthe house", "x")], SCHEMA).coalesce(1)  # a batch of one text with lines
