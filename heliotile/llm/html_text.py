@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -41,9 +42,11 @@ class _Page(HTMLParser):
         self.parent, self.tag, self.dropped = [-1], ["#page"], [False]
         self.marked, self.title = [False], [0]  # named like a part around an article; holds one's title
         self.open: list[tuple[str, int]] = [("#page", 0)]  # open elements with the block node they lie in
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where each tag stands in ``open``
+        self.open_blocks = [0]  # where its block elements stand
         self.blocks: list[tuple[int, str, int]] = []  # node, text, characters inside links
         self.parts: list[str] = []
-        self.linked = self.in_link = 0
+        self.linked = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -52,12 +55,21 @@ class _Page(HTMLParser):
             self.blocks.append((node, text, min(self.linked, len(text))))
         self.parts, self.linked = [], 0
 
+    def _open(self, tag: str, node: int) -> None:
+        self.places[tag].append(len(self.open))
+        if tag not in _INLINE:
+            self.open_blocks.append(len(self.open))
+        self.open.append((tag, node))
+
     def _close(self, depth: int) -> None:
         """End all elements from ``depth`` on."""
-        if any(name not in _INLINE for name, _ in self.open[depth:]):
+        if self.open_blocks[-1] >= depth:
             self.flush()
-        self.in_link -= sum(name == "a" for name, _ in self.open[depth:])
-        del self.open[depth:]
+        while len(self.open) > depth:
+            tag, _ = self.open.pop()
+            self.places[tag].pop()
+            if tag not in _INLINE:
+                self.open_blocks.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -70,43 +82,36 @@ class _Page(HTMLParser):
         around = tag not in _WHOLE and (tag in _NEVER or hidden)
         named = bool(marks and _AROUND.search(marks))
         if named and tag in _INLINE:  # highlighted code names its parts "comment" and the like
-            named = tag != "code" and not any(name in ("pre", "code") for name, _ in self.open)
+            named = tag != "code" and not self.places["pre"] and not self.places["code"]
         marked = tag == "form" or (named and tag not in _WHOLE)
         if tag in _INLINE and not around and not marked:
-            self.open.append((tag, node))
-            self.in_link += tag == "a"
+            self._open(tag, node)
             return
         # a new block ends an open paragraph, and a list item or cell ends the one before
-        for depth in range(len(self.open) - 1, 0, -1):
-            name = self.open[depth][0]
-            if name in _ENDS_PARAGRAPH or (name == tag and tag in ("li", "td", "th", "tr", "dd", "dt", "option")):
-                self._close(depth)
-                break
-            if name not in _INLINE:
-                break
+        last = self.open[self.open_blocks[-1]][0]
+        if last in _ENDS_PARAGRAPH or (last == tag and tag in ("li", "td", "th", "tr", "dd", "dt", "option")):
+            self._close(self.open_blocks[-1])
         self.flush()
         node = self.open[-1][1]
         if tag == "header":  # a page's header goes, an article's own holds its title
-            around = around or not any(name in ("article", "main") for name, _ in self.open)
+            around = around or not (self.places["article"] or self.places["main"])
         self.parent.append(node)
         self.tag.append(tag)
         self.dropped.append(self.dropped[node] or around)
         self.marked.append(marked)
         self.title.append(0 if named or self.dropped[-1] else _TITLE.get(tag, 0))
-        self.open.append((tag, len(self.parent) - 1))
+        self._open(tag, len(self.parent) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] == tag:
-                self._close(depth)
-                return
-            if tag in _INLINE and self.open[depth][0] not in _INLINE:
-                return
+        places = self.places[tag]
+        # an inline element's end tag does not reach out of the block it stands in
+        if places and (tag not in _INLINE or places[-1] > self.open_blocks[-1]):
+            self._close(places[-1])
 
     def handle_data(self, data: str) -> None:
         if not self.dropped[self.open[-1][1]]:
             self.parts.append(data)
-            if self.in_link:
+            if self.places["a"]:
                 self.linked += len(data)
 
 
@@ -194,16 +199,52 @@ def main_text(html: str | None) -> str:
             best = at
             break
         at = page.parent[at]
+    keep = _with_siblings(page, blocks, best, value, length, linked)
+    return "\n".join(text for node, text, _ in blocks if keep[node])
+
+
+def _with_siblings(
+    page: _Page, blocks: list[tuple[int, str, int]], best: int, value: list[float], length: list[int], linked: list[int]
+) -> list[bool]:
+    """Which nodes belong to the article: the best container, and what stands beside it.
+
+    From the best container up to the element that also holds the title, all siblings
+    belong to it but lists of links; directly under the page's body they must hold a
+    paragraph.  Where the container has the title itself, only siblings that read like
+    further sections do.
+    """
+    count = len(page.parent)
+    titled, headed, worded = [False] * count, [False] * count, [False] * count
+    for node, text, _ in blocks:
+        titled[node] = titled[node] or page.tag[node] == "h1"
+        headed[node] = headed[node] or page.tag[node] in _ENDS_PARAGRAPH - {"p"}
+        worded[node] = worded[node] or (page.tag[node] not in _ENDS_PARAGRAPH - {"p"} and _score(text) > 0)
+    for node in range(count - 1, 0, -1):
+        for marks in (titled, headed, worded):
+            marks[page.parent[node]] = marks[page.parent[node]] or marks[node]
+    children: defaultdict[int, list[int]] = defaultdict(list)
+    for node in range(1, count):
+        children[page.parent[node]].append(node)
+
     keep = [False] * count
     keep[best] = True
-    if page.tag[best] not in ("article", "main"):
-        for node in range(1, count):
-            if page.parent[node] == page.parent[best]:
-                text_like = page.tag[node] in _ENDS_PARAGRAPH and linked[node] <= 0.25 * length[node]
-                keep[node] = keep[node] or text_like or value[node] >= max(10, 0.2 * value[best])
+    at, whole = best, page.tag[best] in ("article", "main")
+    while at > 0 and not (whole and (titled[at] or not titled[0])):
+        beside = page.parent[at]
+        to_title = titled[beside] and not titled[at]
+        outermost = page.tag[beside] in ("body", "html", "#page")
+        for node in children[beside]:
+            prose = linked[node] <= 0.5 * length[node]
+            alike = page.tag[node] in _ENDS_PARAGRAPH and linked[node] <= 0.25 * length[node]
+            if to_title:
+                alike = alike or titled[node] or (prose and (worded[node] or not outermost))
+            else:
+                alike = alike or (prose and headed[node] and worded[node]) or value[node] >= max(10, 0.2 * value[best])
+            keep[node] = keep[node] or alike
+        at, whole = beside, True
     for node in range(1, count):
         keep[node] = keep[node] or keep[page.parent[node]]
-    return "\n".join(text for node, text, _ in blocks if keep[node])
+    return keep
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
@@ -212,7 +253,8 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     Every text block of 25 characters or more passes points for its length and
     commas to its ancestors, fewer to farther ones; an element's points shrink
     with the share of its text that is links.  The best element, or the article
-    element around it, is kept with those siblings that read like text.  Menus,
+    element around it, is kept with all that stands between it and the title, and
+    with further sections beside it, however short; only lists of links stay out.  Menus,
     headers, footers, sidebars, notices, adverts, forms, scripts and reader
     comments are left out wherever they stand, but an element that is only named
     like one of them and wraps the article stays.

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -133,6 +134,36 @@ def test_main_text_keeps_an_article_inside_a_marked_wrapper():
     assert main_text('<p>Short.</p><div class="cookies"><p>We use cookies, many of them, for reasons of our own.</p></div>') == "Short."
 
 
+def test_main_text_keeps_every_section_of_an_article():
+    # made-up pages whose sections differ in length
+    menu = '<div><a href="/a">One entry of the menu</a> <a href="/b">Another entry of the menu</a></div>'
+    lines = [f"Sentence {i} is long enough to count, and it has a comma." for i in range(8)]
+    long, short = "".join(f"<p>{x}</p>" for x in lines[:6]), f"<p>{lines[6]}</p>"
+    end = "<div>(c) 2024</div>"
+    two = ["A", *lines[:6], "B", lines[6]]
+    for page, expected in (
+        (f"<div><h1>T</h1><div><h2>A</h2>{long}</div><div><h2>B</h2>{short}</div><div><h2>C</h2><p>Short.</p></div></div>", ["T", *two, "C", "Short."]),
+        (f"<div><h1>T</h1><div>By Ann</div><div><h2>B</h2>{short}</div><div><h2>A</h2>{long}</div></div>", ["T", "By Ann", "B", lines[6], "A", *lines[:6]]),
+        (f"<h1>T</h1><section><h2>A</h2>{long}</section><section><h2>B</h2>{short}</section>", ["T", *two]),
+        (f"<div><section><h1>A</h1>{long}</section><section><h2>B</h2>{short}</section></div>", two),
+        (f"<div><div><h2>A</h2>{long}</div><div><h2>B</h2>{short}</div></div>", two),
+        (f"<main><h1>T</h1><article><h2>A</h2>{long}</article><article><h2>B</h2>{short}</article></main>", ["T", *two]),
+        (f"<h1>T</h1><article><h2>A</h2>{long}</article>", ["T", "A", *lines[:6]]),
+    ):
+        assert main_text(f"<body>{menu}{page}{end}</body>").split("\n") == expected
+
+
+@pytest.mark.parametrize("page", ["<p>{b}x{i}", "<i><p>{b}x{i}", "{b}{p}", "<div>{b}{d}"])
+def test_main_text_takes_time_in_line_with_the_page(page):
+    def seconds(n):
+        start = time.process_time()
+        main_text(page.format(b="<b>" * n, i="</i>" * n, p="<p>x</p>" * n, d="</span><div>y" * n))
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(80_000) < 10 * max(seconds(20_000), 0.05)  # 16 times as long if it grew with the square
+
+
 def test_rare_languages_are_learned_from_a_large_table(spark):
     # made-up labelled sentences: German has 2 rows of 602
     rows = [(f"the cat and dog number {i} went to the house", "en") for i in range(600)]
