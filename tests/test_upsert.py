@@ -59,6 +59,28 @@ def test_changed_delivery_under_a_known_name_is_merged_again(spark):
     assert len(versions) == 3  # two groups of files, then the changed one
 
 
+def test_withdrawn_correction_brings_back_the_row_before_it(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = _rows()
+    rows.append(("t9", 2023, *rows[0][2:]))
+
+    def areas():
+        found = U.panel_snapshot_upsert_into(spark, spark.createDataFrame(rows, SCHEMA), root).collect()
+        return {(r.tile, r.year): r.panel_area_m2 for r in found}
+
+    others = {("t2", 2024): 0.0, ("t9", 2023): 3.0}
+    assert areas() == {("t1", 2024): 9.0, **others}
+    before = U.PanelStore(spark, root).slots()
+    correction = rows[3]
+    rows[3] = (*correction[:6], -1.0, *correction[7:])  # made-up second delivery: the correction is now invalid
+    assert areas() == {("t1", 2024): 7.0, **others}
+    after = U.PanelStore(spark, root).slots()
+    changed = [name for name in before if before[name] != after[name]]
+    assert len(changed) == 1 and changed[0].startswith("y2024-")  # all other parts stay as they were
+    rows[3] = ("t8", *correction[1:])  # the file now corrects another tile
+    assert areas() == {("t1", 2024): 7.0, ("t8", 2024): 9.0, **others}
+
+
 def test_stream_upsert_matches_batch(spark):
     df = spark.createDataFrame(_rows(), SCHEMA)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
