@@ -32,6 +32,22 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     return out.drop("_pid", "_mid", "_first", "_off")
 
 
+def with_running_total(df: DataFrame, order: list[Column], amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over all rows up to and with this one in ``order`` (which must be total)."""
+    stored = materialize(
+        df.orderBy(*order).select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")), "ordered"
+    )
+    # one row per partition, as above
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stored.groupBy("_pid").agg(F.sum(amount).alias("_n")).select(
+        "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
+    )
+    inside = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    return stored.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_off") + F.sum(amount).over(inside)).drop(
+        "_pid", "_mid", "_off"
+    )
+
+
 def dense_codes(values: DataFrame, col: str, name: str = "code") -> DataFrame:
     """Dense 0-based codes of the distinct values of ``col`` in binary string order."""
     d = values.select(col).distinct()

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliotile.operators.ordering import with_position
+from heliotile.operators.ordering import with_running_total
 
 
 def to_long(df: DataFrame, keys: list[str], cols: list[str], name: str = "feature", value: str = "value") -> DataFrame:
@@ -23,31 +21,26 @@ def to_long(df: DataFrame, keys: list[str], cols: list[str], name: str = "featur
 def exact_quantiles(long: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
     """(group, q, quantile): exact quantiles with linear interpolation at position q * (n - 1).
 
-    Values are globally sorted by (group, value) with range partitioning and
-    numbered with partition offsets; only the order statistics each quantile
-    needs are then picked by an equi-join on (group, rank).  No group is ever
-    gathered into one task.
+    Equal values are counted first, so a column that is mostly one value stays
+    small.  The distinct values are then sorted over all tasks with a running total
+    of their counts, and each quantile picks the one or two values whose ranks it
+    needs.  No group is ever gathered into one task.
     """
-    vals = long.select(group, value).where(F.col(value).isNotNull())
-    pos = with_position(vals, [F.col(group).asc(), F.col(value).asc()], "_pos")
-    start = pos.groupBy(group).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    qs = F.array(*[F.lit(float(q)) for q in probs])
-    need = start.select(group, "_start", "_n", F.explode(qs).alias("q")).select(
-        group, "q", "_start",
-        (F.col("q") * (F.col("_n") - 1)).alias("_h"),
-    ).select(
-        "*", F.floor("_h").cast("bigint").alias("_lo"), F.ceil("_h").cast("bigint").alias("_hi"),
+    counts = long.where(F.col(value).isNotNull()).groupBy(group, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    upto = with_running_total(counts, [F.col(group).asc(), F.col("_v").asc()], "_n", "_upto")
+    size = upto.groupBy(group).agg(F.min(F.col("_upto") - F.col("_n")).alias("_start"), F.sum("_n").alias("_total"))
+    need = size.select(group, "_start", "_total", F.explode(F.array(*[F.lit(float(q)) for q in probs])).alias("q"))
+    need = need.withColumn("_h", F.col("q") * (F.col("_total") - 1)).select(
+        group, "q", (F.col("_h") - F.floor("_h")).alias("_part"),
+        (F.col("_start") + F.floor("_h")).alias("_lo"), (F.col("_start") + F.ceil("_h")).alias("_hi"),
     )
-    ranks = need.select(group, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_r"), "_start").select(
-        group, (F.col("_r") + F.col("_start")).alias("_pos")
-    ).distinct()
-    picked = pos.join(F.broadcast(ranks), [group, "_pos"]).select(group, "_pos", F.col(value).alias("_v"))
-    lo = picked.select(group, F.col("_pos").alias("_plo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(group, F.col("_pos").alias("_phi"), F.col("_v").alias("_vhi"))
-    j = need.withColumn("_plo", F.col("_lo") + F.col("_start")).withColumn("_phi", F.col("_hi") + F.col("_start"))
-    j = j.join(lo, [group, "_plo"]).join(hi, [group, "_phi"])
-    return j.select(
-        group, "q", (F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))).alias("quantile")
+    rank = need.select(group, F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
+    holds = (F.col("_rank") < F.col("_upto")) & (F.col("_rank") >= F.col("_upto") - F.col("_n"))
+    picked = upto.join(rank, group).where(holds).select(group, "_rank", "_v")
+    lo = picked.select(group, F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = picked.select(group, F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
+    return need.join(lo, [group, "_lo"]).join(hi, [group, "_hi"]).select(
+        group, "q", (F.col("_vlo") + F.col("_part") * (F.col("_vhi") - F.col("_vlo"))).alias("quantile")
     )
 
 
@@ -139,11 +132,3 @@ def quantile_cut(df: DataFrame, col: str, q: float) -> DataFrame:
     """One-row frame with the exact q-quantile of ``col`` (interpolated) as ``cut``."""
     long = df.select(F.lit("c").alias("_g"), F.col(col).cast("double").alias("_v"))
     return exact_quantiles(long, "_g", "_v", [q]).select(F.col("quantile").alias("cut"))
-
-
-def log1p_safe(c):
-    return F.log1p(c)
-
-
-def ceil_share(n: int, share: float) -> int:
-    return math.ceil(share * n - 1e-9)
