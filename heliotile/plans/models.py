@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -162,18 +162,49 @@ def forest_area_regressor(
     )
 
 
-def boosted_area_regressor(spark: SparkSession, data_dir: str, rounds: int = 200, seed: int = 42) -> DataFrame:
-    """Boosted trees on ln(1 + area), with early stopping on the validation year (MLlib's tolerance of 1 % a round)."""
+def best_round(errors: list[float], patience: int) -> int:
+    """Index of the lowest error before ``patience`` rounds in a row bring no gain."""
+    best = 0
+    for k, error in enumerate(errors):
+        if error < errors[best]:
+            best = k
+        elif k - best >= patience:
+            break
+    return best
+
+
+def fit_with_patience(
+    booster: GBTRegressor, features: list[str], train: DataFrame, validation: DataFrame, patience: int = 50
+) -> PipelineModel:
+    """Boosted trees up to the best round on ``validation``, stopping ``patience`` rounds without gain after it.
+
+    MLlib's own early stopping asks every round for a gain of a given share, which ends
+    slow learning rates too soon.  So all rounds are fitted and scored, and the trees
+    after the best round are cut off.  Without validation rows all rounds stay.
+    """
+    prepare = assembler(features)
+    model = booster.fit(prepare.transform(train))
+    held = prepare.transform(validation)
+    if not held.isEmpty():
+        rounds = best_round(model.evaluateEachIteration(held, "squared"), patience) + 1
+        context, fitted = train.sparkSession.sparkContext, model._java_obj
+        regression, all_trees = context._jvm.org.apache.spark.ml.regression, fitted.trees()
+        trees = context._gateway.new_array(regression.DecisionTreeRegressionModel, rounds)
+        weights = context._gateway.new_array(context._jvm.double, rounds)
+        for k, weight in enumerate(model.treeWeights[:rounds]):
+            trees[k], weights[k] = all_trees[k], float(weight)
+        model = GBTRegressionModel(regression.GBTRegressionModel(fitted.uid(), trees, weights))
+    return PipelineModel([prepare, model])
+
+
+def boosted_area_regressor(spark: SparkSession, data_dir: str, rounds: int = 200, patience: int = 50, seed: int = 42) -> DataFrame:
+    """Boosted trees on ln(1 + area), stopping after ``patience`` rounds without gain on the validation year."""
     rows = _split_model_rows(spark, data_dir)
-    fit = rows.where(F.col("split").isin("train", "validation")).withColumn("_is_val", F.col("split") == "validation")
-    model = Pipeline(stages=[
-        assembler(BOOSTED_FEATURES),
-        GBTRegressor(labelCol=LABEL, featuresCol="features", maxDepth=6, stepSize=0.05, subsamplingRate=0.8,
-                     featureSubsetStrategy="0.8", maxIter=rounds, validationIndicatorCol="_is_val", seed=seed,
-                     maxBins=64),
-    ]).fit(fit)
-    model.write().overwrite().save(_model_path(spark, "boosted", data_dir, rounds, seed))
-    test = rows.where(F.col("split") == "test")
+    train, validation, test = (rows.where(F.col("split") == part) for part in ("train", "validation", "test"))
+    booster = GBTRegressor(labelCol=LABEL, featuresCol="features", maxDepth=6, stepSize=0.05, subsamplingRate=0.8,
+                           featureSubsetStrategy="0.8", maxIter=rounds, seed=seed, maxBins=64)
+    model = fit_with_patience(booster, BOOSTED_FEATURES, train, validation, patience)
+    model.write().overwrite().save(_model_path(spark, "boosted", data_dir, rounds, patience, seed))
     return model.transform(test).select(
         "tile", "year", "prediction", F.expm1("prediction").alias("area")
     )
@@ -318,42 +349,35 @@ def search_parallelism(spark: SparkSession, jobs: int) -> int:
     return max(1, min(n, jobs))
 
 
-def fit_all(spark: SparkSession, makers: list, rows: DataFrame, k: int) -> list:
-    """Fits every ``make()`` on each k - 1 folds, submitting the fits from a thread pool.
+def cv_metrics(spark: SparkSession, makers: list, rows: DataFrame, k: int = 3) -> list[tuple[float | None, float | None]]:
+    """(mean R2, mean RMSE) over k folds for each setting; ``make()`` gives its unfitted pipeline.
 
     Each fit is its own set of Spark jobs; running several at once keeps the
     executors busy where one small fit would leave most task slots idle (as
-    MLlib's CrossValidator does with ``parallelism``).  Returns models in
-    (setting, fold) order.
+    MLlib's CrossValidator does with ``parallelism``).  A fold is scored as soon as
+    its model is fitted, which is then released.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    tasks = [(m, f) for m in makers for f in range(k)]
+    y, p = F.col(LABEL), F.col("prediction")
+    sse = F.sum((y - p) * (y - p))
+
+    def score(task):
+        make, fold = task
+        model = make().fit(rows.where(F.col("fold") != fold))
+        return model.transform(rows.where(F.col("fold") == fold)).agg(
+            F.when(F.var_pop(y) > 0, 1.0 - sse / (F.var_pop(y) * F.count(y))), F.sqrt(sse / F.nullif(F.count(y), F.lit(0)))
+        ).first()
+
+    tasks = [(make, fold) for make in makers for fold in range(k)]
     with ThreadPoolExecutor(max_workers=search_parallelism(spark, len(tasks))) as pool:
-        return list(pool.map(lambda t: t[0]().fit(rows.where(F.col("fold") != t[1])), tasks))
+        scores = list(pool.map(score, tasks))
 
+    def mean(values):
+        known = [v for v in values if v is not None]
+        return float(np.mean(known)) if known else None
 
-def cv_metrics(spark: SparkSession, makers: list, rows: DataFrame, k: int = 3) -> list[tuple[float, float]]:
-    """(mean R2, mean RMSE) over k folds for each setting, all held-out folds scored in one pass."""
-    models = fit_all(spark, makers, rows, k)
-    scored = None
-    for i, model in enumerate(models):
-        s, f = divmod(i, k)
-        part = model.transform(rows.where(F.col("fold") == f)).select(
-            F.lit(s).alias("setting"), F.lit(f).alias("fold"), LABEL, "prediction"
-        )
-        scored = part if scored is None else scored.unionByName(part)
-    y, p = F.col(LABEL), F.col("prediction")
-    per_fold = scored.groupBy("setting", "fold").agg(
-        F.sum((y - p) * (y - p)).alias("sse"), F.var_pop(y).alias("var"), F.count(F.lit(1)).alias("n")
-    ).select(
-        "setting",
-        F.when(F.col("var") > 0, 1.0 - F.col("sse") / (F.col("var") * F.col("n"))).alias("r2"),
-        F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
-    )
-    got = {r["setting"]: (r["r2"], r["rmse"]) for r in per_fold.groupBy("setting").agg(
-        F.avg("r2").alias("r2"), F.avg("rmse").alias("rmse")).collect()}
-    return [got[s] for s in range(len(makers))]
+    return [tuple(map(mean, zip(*scores[i:i + k]))) for i in range(0, len(scores), k)]
 
 
 def forest_scores(rows: DataFrame, fold: int, make, trees: tuple[int, ...]) -> list[float | None]:
