@@ -70,7 +70,7 @@ def lexical_features(urls: DataFrame) -> DataFrame:
             "digit_ratio": digits(url),
             "path_digit_ratio": digits(path),
             "hyphens": F.regexp_count(host, F.lit("-")),
-            "entropy": _entropy(F.substring(host, 1, 253)),  # no host name is longer
+            "entropy": _entropy(host),
             "parameters": F.regexp_count(query, F.lit("[^&;]+")),
             "query_chars": F.length(query),
             "has_fragment": F.contains(url, F.lit("#")).cast("int"),

@@ -65,7 +65,8 @@ def _block_links(table: pa.Table, threshold: float, min_shared: int) -> pa.Table
         links[right] += linked.T @ weight[left]
     root = smallest_reachable(linked, left, right, len(ids))
     some = links > 0
-    return pa.table({"h1": table.column("h1").take(order[some]), "vec_id": ids[some], "links": links[some], "root": ids[root[some]]})
+    names = {name: table.column(name).take(order[some]) for name in ("h1", "h2")}
+    return pa.table({**names, "vec_id": ids[some], "links": links[some], "root": ids[root[some]]})
 
 
 def near_duplicates(
@@ -102,10 +103,10 @@ def near_duplicates(
     classes = members.groupBy("h1", "h2").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     classes = checkpointed(classes)
     count = classes.count()
-    links = spark.createDataFrame([], "h1 long, vec_id long, links long, root long")
-    distinct = known.join(classes, ["vec_id", "h1", "h2"]).dropDuplicates(["h1"])
+    links = spark.createDataFrame([], "h1 long, h2 long, vec_id long, links long, root long")
+    distinct = known.join(classes, ["vec_id", "h1", "h2"]).dropDuplicates(["h1", "h2"])
     wanted = max(64, min(max_pivots, math.isqrt(count)))
-    sample = distinct.orderBy("h1").select("vector").limit(4 * wanted).toArrow().column("vector") if count > 1 else []
+    sample = distinct.orderBy("h1", "h2").select("vector").limit(4 * wanted).toArrow().column("vector") if count > 1 else []
     if len(sample) > 1:
         points = matrix(sample)
         points = _spread_pivots(points / np.linalg.norm(points, axis=1, keepdims=True), wanted)
@@ -126,8 +127,8 @@ def near_duplicates(
 
         kind = dict(distinct.dtypes)["vector"]
         described = checkpointed(
-            distinct.select("h1", "vec_id", "copies", "vector").mapInArrow(
-                describe, f"h1 long, vec_id long, copies long, vector {kind}, pivots array<int>"
+            distinct.select("h1", "h2", "vec_id", "copies", "vector").mapInArrow(
+                describe, f"h1 long, h2 long, vec_id long, copies long, vector {kind}, pivots array<int>"
             )
         )
         listed = described.withColumn("pivot", F.explode("pivots"))
@@ -142,11 +143,11 @@ def near_duplicates(
         )
         links = checkpointed(
             placed.groupBy("pivot", "low", "high").applyInArrow(
-                lambda table: _block_links(table, threshold, least), "h1 long, vec_id long, links long, root long"
+                lambda table: _block_links(table, threshold, least), "h1 long, h2 long, vec_id long, links long, root long"
             )
         )
-    direct = links.groupBy("h1").agg(F.sum("links").alias("links"))
-    direct = classes.join(direct, "h1", "left").select(
+    direct = links.groupBy("h1", "h2").agg(F.sum("links").alias("links"))
+    direct = classes.join(direct, ["h1", "h2"], "left").select(
         "h1", "h2", F.col("vec_id").alias("first_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
     linked = checkpointed(members.join(direct, ["h1", "h2"]).select("vec_id", "h1", "h2", "first_id", "n_links"))

@@ -16,13 +16,13 @@ SHARD, QUERIES = 8192, 4096
 
 
 def _search(index: pa.Table, queries: pa.Table, found: int, width: int) -> pa.Table:
-    """The best ``found`` rows of one shard for one block of queries."""
+    """The best ``found`` rows of one shard for one block of queries, and all that equal the last of them."""
     if not index.num_rows or not queries.num_rows:
-        return pa.table({"query_id": pa.array([], pa.int64()), "h1": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+        return pa.table({**{name: pa.array([], pa.int64()) for name in ("query_id", "h1", "h2")}, "score": pa.array([], pa.float64())})
     order = np.argsort(index.column("place").to_numpy(), kind="stable")
     vectors = matrix(index.column("vector"))[order]
     edges = matrix(index.column("edges"))[order].astype(np.int64)
-    point = index.column("h1").to_numpy()[order]
+    h1, h2 = (index.column(name).to_numpy()[order] for name in ("h1", "h2"))
     start = int(index.column("start")[0].as_py())
     points = lift_for_inner_product(vectors)
     wanted = matrix(queries.column("vector"))
@@ -36,12 +36,10 @@ def _search(index: pa.Table, queries: pa.Table, found: int, width: int) -> pa.Ta
         # scores of the whole beam in double precision, on the original vectors
         scores = np.einsum("ijk,ik->ij", vectors[ids], block)
         scores[ids < 0] = -np.inf
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :take]
-        some = np.isfinite(np.take_along_axis(scores, best, axis=1))
-        r, c = np.nonzero(some)
-        out.append((asked[at : at + 256][r], point[ids[r, best[r, c]]], scores[r, best[r, c]]))
-    query, hit, score = (np.concatenate(x) for x in zip(*out, strict=True))
-    return pa.table({"query_id": query, "h1": hit, "score": score})
+        last = np.sort(scores, axis=1)[:, -take]
+        r, c = np.nonzero((scores >= last[:, None]) & np.isfinite(scores))
+        out.append((asked[at : at + 256][r], h1[ids[r, c]], h2[ids[r, c]], scores[r, c]))
+    return pa.table(dict(zip(("query_id", "h1", "h2", "score"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
 
 
 def nearest_neighbours(
@@ -79,13 +77,13 @@ def nearest_neighbours(
     points = (
         rows.drop("asks")
         .join(copies.where("n = 1").drop("n"), ["vec_id", "h1", "h2"], "left_semi")
-        .dropDuplicates(["h1"])
+        .dropDuplicates(["h1", "h2"])
     )
     shards = max(1, -(-copies.where("n = 1").count() // SHARD))
     kind = dict(rows.dtypes)["vector"]
 
     def build(table: pa.Table) -> pa.Table:
-        table = table.sort_by("h1")
+        table = table.sort_by([("h1", "ascending"), ("h2", "ascending")])
         edges, start = build_graph(lift_for_inner_product(matrix(table.column("vector"))), degree, build_width)
         lists = pa.ListArray.from_arrays(np.arange(0, edges.size + 1, degree, dtype=np.int32), pa.array(edges.ravel().astype(np.int32)))
         return pa.table(
@@ -94,6 +92,7 @@ def nearest_neighbours(
                 "place": np.arange(len(table), dtype=np.int32),
                 "start": np.full(len(table), start, dtype=np.int32),
                 "h1": table.column("h1"),
+                "h2": table.column("h2"),
                 "vector": table.column("vector"),
                 "edges": lists,
             }
@@ -101,10 +100,10 @@ def nearest_neighbours(
 
     index = checkpointed(
         points.withColumn("shard", F.pmod(F.xxhash64("h1", F.lit("shard")), F.lit(shards)).cast("int"))
-        .select("shard", "h1", "vector")
+        .select("shard", "h1", "h2", "vector")
         .repartition(shards, "shard")
         .groupBy("shard")
-        .applyInArrow(build, f"shard int, place int, start int, h1 long, vector {kind}, edges array<int>")
+        .applyInArrow(build, f"shard int, place int, start int, h1 long, h2 long, vector {kind}, edges array<int>")
     )
     asked = rows.where("asks").select(F.col("vec_id").alias("query_id"), "vector", "h1")
     asked = asked.groupBy("query_id").agg(F.min_by("vector", "h1").alias("vector"))
@@ -116,12 +115,12 @@ def nearest_neighbours(
         .groupBy("shard", "block")
         .cogroup(asked.withColumn("shard", every(shards)).groupBy("shard", "block"))
         .applyInArrow(
-            lambda a, b: _search(a, b, k + 1, search_width), "query_id long, h1 long, score double"
+            lambda a, b: _search(a, b, k + 1, search_width), "query_id long, h1 long, h2 long, score double"
         )
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        found.join(copies.select("h1", "vec_id"), "h1")
+        found.join(copies.select("h1", "h2", "vec_id"), ["h1", "h2"])
         .where("vec_id != query_id")
         .groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"))

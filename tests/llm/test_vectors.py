@@ -57,6 +57,13 @@ def test_search_finds_most_true_neighbours_with_exact_scores(spark, rows):
     assert hits / total >= 0.95
 
 
+def test_equal_scores_go_to_the_smaller_ids(spark):
+    # every row but the query differs only where the query is 0, so all of them tie
+    rows = [(i, [1.0, float((i * 37) % 50)], "x") for i in range(1, 50)] + [(0, [1.0, 0.0], "x")]
+    found = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0, k=5).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(k, k) for k in range(1, 6)]
+
+
 def test_empty_and_tiny_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(empty).count() == 0
