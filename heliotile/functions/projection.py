@@ -201,22 +201,3 @@ def geom_to_utm(geom: Column) -> Column:
 # ---------------------------------------------------------------- SQL text twins
 def _num(v: float) -> str:
     return repr(float(v))
-
-
-def to_utm_sql(lon: str, lat: str) -> tuple[str, str]:
-    """SQL text (x, y) of the forward projection, for engines with hyperbolic functions."""
-    tau = f"tan(radians({lat}))"
-    sig = f"sinh({_num(_E)} * atanh({_num(_E)} * {tau} / sqrt(1 + {tau} * {tau})))"
-    taup = f"({tau} * sqrt(1 + ({sig}) * ({sig})) - ({sig}) * sqrt(1 + {tau} * {tau}))"
-    lam = f"radians({lon} - {_num(CENTRAL_MERIDIAN)})"
-    xip = f"atan2({taup}, cos({lam}))"
-    etap = f"asinh(sin({lam}) / sqrt({taup} * {taup} + cos({lam}) * cos({lam})))"
-    xi = xip
-    eta = etap
-    for j, a in enumerate(ALPHA, start=1):
-        xi += f" + {_num(a)} * sin({2 * j} * {xip}) * cosh({2 * j} * {etap})"
-        eta += f" + {_num(a)} * cos({2 * j} * {xip}) * sinh({2 * j} * {etap})"
-    return (
-        f"({_num(FALSE_EASTING)} + {_num(_KA)} * ({eta}))",
-        f"({_num(FALSE_NORTHING)} + {_num(_KA)} * ({xi}))",
-    )

@@ -42,11 +42,6 @@ def fixed_size(lag: Column, rooftops: Column) -> Column:
     return F.lit(FIXED_SIZE_LAG) * lag + rooftops
 
 
-def fixed_scorer(lag: Column, unemployment: Column, rooftops: Column) -> tuple[Column, Column]:
-    """(p, size): adoption probability and raw size of the fixed scorer."""
-    return fixed_probability(lag, unemployment, rooftops), fixed_size(lag, rooftops)
-
-
 def adoption_flag(p: Column) -> Column:
     return F.when(p.isNotNull(), F.when(p >= 0.5, 1).otherwise(0)).cast("int")
 

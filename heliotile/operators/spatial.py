@@ -36,12 +36,6 @@ from heliotile.functions import geometry as G
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is at most ``max_rows``, else ``df`` unchanged."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def layer_edges(layer: DataFrame, fid: str, geom: str = "geom") -> DataFrame:
     """One row per polygon edge: (fid, part, ring, x1, y1, x2, y2); rings are closed first."""
     parts = layer.select(F.col(fid), F.posexplode(geom).alias("part", "rings"))

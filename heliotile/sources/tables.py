@@ -66,12 +66,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in cols])
 
 
-def table_views(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> None:
-    """Register the raw tables as temporary views under their own names."""
-    for name in names or list(SCHEMAS):
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
-
-
 SPREAD_MAX_SPLITS = 64
 
 
