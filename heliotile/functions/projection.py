@@ -199,5 +199,3 @@ def geom_to_utm(geom: Column) -> Column:
 
 
 # ---------------------------------------------------------------- SQL text twins
-def _num(v: float) -> str:
-    return repr(float(v))
