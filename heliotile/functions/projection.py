@@ -196,6 +196,3 @@ def ring_from_utm(ring: Column) -> Column:
 def geom_to_utm(geom: Column) -> Column:
     """Project every vertex of a parts/rings/vertices geometry from WGS84 to EPSG:25832."""
     return F.transform(geom, lambda part: F.transform(part, ring_to_utm))
-
-
-# ---------------------------------------------------------------- SQL text twins
