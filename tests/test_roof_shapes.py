@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from heliotile.functions import geometry as G
+from heliotile.plans import buildings as B
 
 GEOM = "array<array<array<struct<x:double,y:double>>>>"
 
@@ -22,3 +23,11 @@ def test_centroid_works_out_ring_moments_once(spark):
     found = df.select(G.geom_area_centroid(F.col("geom")).alias("c"))
     assert found.first().c.asDict() == {"area": 100.0, "cx": 5.0, "cy": 5.0}
     assert _plan(found).count("aggregate(") == 2  # over a ring's edges, and over the rings
+
+
+def test_ring_check_lists_edges_once(spark):
+    rings = [(1, _square(0.0, 0.0)), (2, [(0.0, 0.0), (1.0, 1.0), (1.0, 0.0), (0.0, 1.0), (0.0, 0.0)])]
+    df = spark.createDataFrame(rings, "id int, ring array<struct<x:double,y:double>>")
+    found = df.select("id", B.is_simple_ring(F.col("ring")).alias("simple"))
+    assert {r.id: r.simple for r in found.collect()} == {1: True, 2: False}
+    assert _plan(found).count("zip_with(") == 1
