@@ -1,4 +1,4 @@
-"""Measures of roof and outline shapes on made-up layers."""
+"""Shape measures read each ring once, and roof candidates and large boxes stay cheap on made-up layers."""
 
 from __future__ import annotations
 
@@ -31,3 +31,16 @@ def test_ring_check_lists_edges_once(spark):
     found = df.select("id", B.is_simple_ring(F.col("ring")).alias("simple"))
     assert {r.id: r.simple for r in found.collect()} == {1: True, 2: False}
     assert _plan(found).count("zip_with(") == 1
+
+
+def test_slanted_footprint_meets_only_outlines_near_it(spark):
+    # made-up city: 900 outlines, and a narrow footprint running across all of it beside a usual one
+    outlines = spark.createDataFrame([(30 * i + j, [[_square(20.0 * i, 20.0 * j)]]) for i in range(30) for j in range(30)], f"outline_id long, geom {GEOM}")
+    long = [(1.0, 0.0), (601.0, 600.0), (600.0, 601.0), (0.0, 1.0), (1.0, 0.0)]
+    roofs = spark.createDataFrame([("a", 1, 0, long), ("a", 2, 0, _square(45.0, 85.0))], "source_file string, building_seq long, ring_seq int, footprint array<struct<x:double,y:double>>")
+    pairs = {(r.building_seq, r.outline_id) for r in B.overlap_candidates(roofs, outlines).collect()}
+    assert {o for b, o in pairs if b == 2} == {2 * 30 + 4}
+    met = {o for b, o in pairs if b == 1}
+    assert {31 * i for i in range(30)} <= met and len(met) < 150
+    matched = {r.building_seq: (r.outline_id, r.match_type) for r in B.match_roofs_of(roofs, outlines).collect()}
+    assert matched[2] == (64, "overlap") and matched[1][1] == "overlap"
