@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from heliotile.functions import geometry as G
+from heliotile.operators import spatial as S
 from heliotile.plans import buildings as B
 
 GEOM = "array<array<array<struct<x:double,y:double>>>>"
@@ -44,3 +45,20 @@ def test_slanted_footprint_meets_only_outlines_near_it(spark):
     assert {31 * i for i in range(30)} <= met and len(met) < 150
     matched = {r.building_seq: (r.outline_id, r.match_type) for r in B.match_roofs_of(roofs, outlines).collect()}
     assert matched[2] == (64, "overlap") and matched[1][1] == "overlap"
+
+
+def test_partners_of_a_large_box_are_found_in_several_tasks(spark):
+    sides = "xmin double, xmax double, ymin double, ymax double"
+    small = spark.createDataFrame([(i, i % 20 + 0.1, i % 20 + 0.6, i // 20 + 0.1, i // 20 + 0.6) for i in range(400)], f"b int, {sides}")
+    large = spark.createDataFrame([(1, 0.0, 20.0, 0.0, 20.0)], f"a int, {sides}")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = S.box_pairs(large, ["a"], small, ["b"], 1.0).select("b", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(r.b for r in found) == list(range(400))
+    assert len({r.task for r in found}) > 1
