@@ -24,6 +24,10 @@ out invalid brings back the row before it.
 A version counts only once its ``applied`` entry is complete, and that entry is
 written last.  A stop before that leaves folders that the next run ignores; it
 writes new ones, so a restart neither loses nor duplicates rows.
+
+A stream first sets its batches aside in ``waiting/`` and merges them together once
+they are as many as those merged before, and at its end.  So stored rows are
+rewritten about as often as their number doubles, not once per batch.
 """
 
 from __future__ import annotations
@@ -224,34 +228,47 @@ def stream_upsert(
     """Run a Structured Streaming upsert of tile deliveries read from ``source_dir`` until all
     available files are processed, and return the stored panel.
 
-    Each micro-batch merges into the versioned store; its batch id is recorded
-    with the version, so a batch replayed after a restart is skipped.  There is
-    no watermark: late corrections are merged by ingested_at whatever their age.
+    Micro-batches are set aside and merged into the versioned store several at once;
+    their ids are recorded with the version, so a batch replayed after a restart is
+    skipped, and one that still waited then is merged.  There is no watermark: late corrections are merged by ingested_at whatever their age.
     """
     store = PanelStore(spark, root)
+    merged = {r.source_file for r in store.applied().select("source_file").collect()}
+    waiting = [n for n in store._folders(f"{root}/waiting") if n not in merged and path_exists(spark, f"{root}/waiting/{n}")]
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if store.committed_versions() and store.applied().where(F.col("source_file") == tag).limit(1).count():
-            return
-        reason = quarantine_reason(batch)
-        quarantine = f"{root}/quarantine/batch={batch_id}"
-        if not path_exists(spark, quarantine):  # a batch repeated after a stop has written its rows already
-            batch.withColumn("reason", reason).where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine)
+    def merge_waiting() -> None:
+        rows = spark.read.schema(schema).parquet(*[f"{root}/waiting/{name}" for name in waiting])
         # files may arrive in several parts, so a batch adds rows and withdraws none
-        store.merge(batch.where(reason.isNull()), spark.createDataFrame([(tag, None, None)], "source_file string, n_rows long, content string"))
+        store.merge(rows, spark.createDataFrame([(name, None, None) for name in waiting], "source_file string, n_rows long, content string"))
+        merged.update(waiting)
+        waiting.clear()
+
+    def take_batch(batch: DataFrame, batch_id: int) -> None:
+        name = f"batch-{batch_id}"
+        if name not in merged and name not in waiting:
+            reason = quarantine_reason(batch)
+            quarantine = f"{root}/quarantine/batch={batch_id}"
+            if not path_exists(spark, quarantine):  # a batch repeated after a stop has written its rows already
+                batch.withColumn("reason", reason).where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine)
+            # parts left by a stop may stay: rows that come twice count once
+            batch.where(reason.isNull()).write.mode("append").parquet(f"{root}/waiting/{name}")
+            waiting.append(name)
+        if waiting and len(waiting) >= len(merged):
+            merge_waiting()
 
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source_dir)
     q = (
-        stream.writeStream.foreachBatch(merge_batch)
+        stream.writeStream.foreachBatch(take_batch)
         .option("checkpointLocation", f"{root}/stream-checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
+    if waiting:
+        merge_waiting()
     return read_panel(store, spark.createDataFrame([], schema).schema).select(*STREAM_COLUMNS)
 
 

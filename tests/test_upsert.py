@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from heliotile.streaming import upsert as U
@@ -95,3 +96,37 @@ def test_stream_upsert_matches_batch(spark):
     # a restart from the same checkpoint processes nothing new and keeps the result
     out2 = U.stream_upsert(spark, src, SCHEMA, f"{root}/state", file_glob="*.parquet")
     assert out2.count() == 2
+
+
+def test_stream_merges_waiting_batches_together(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = f"{root}/deliveries"
+    os.makedirs(src)
+    t0 = dt.datetime(2024, 1, 1)
+
+    def deliver(days):
+        # made-up deliveries: each raises the area of one tile and adds a tile of its own
+        for k in days:
+            rows = [(t, 2024, 10, 5, 1.0, 2.0, float(k), 48.1, 11.5, f"day{k}.json", t0 + dt.timedelta(days=k)) for t in ("t", f"t{k}")]
+            spark.createDataFrame(rows, SCHEMA).toPandas().to_parquet(f"{src}/{k}.parquet", index=False, coerce_timestamps="us")
+
+    def areas():
+        out = U.stream_upsert(spark, src, SCHEMA, f"{root}/state")
+        return {r.tile: r.panel_area_m2 for r in out.collect()}
+
+    deliver(range(7))
+    assert areas() == {"t": 6.0, **{f"t{k}": float(k) for k in range(7)}}
+    store = U.PanelStore(spark, f"{root}/state")
+    assert store.applied().count() == 7 and len(store.committed_versions()) == 4  # 1, 1, 2 and 3 batches
+
+    # a stop before the last merge: two batches wait, as a new delivery comes
+    merge, U.PanelStore.merge = U.PanelStore.merge, None
+    deliver([7, 8])
+    try:
+        with pytest.raises(TypeError):
+            areas()
+    finally:
+        U.PanelStore.merge = merge
+    deliver([9])
+    assert areas() == {"t": 9.0, **{f"t{k}": float(k) for k in range(10)}}
+    assert store.applied().select("source_file").distinct().count() == 10 == store.applied().count()
