@@ -7,6 +7,8 @@ response's pixels are generated by an ``explode`` of a pixel sequence.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,8 +67,8 @@ def write_short_tiles(tiles: DataFrame, out: str) -> None:
     short.write.mode("overwrite").parquet(out)
 
 
-def pixels_of(tiles: DataFrame) -> DataFrame:
-    """One row per pixel of each tile: map position (pixel centre, north up) and r, g, b.
+def pixels_of(tiles: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per pixel of each tile: map position (pixel centre, north up), r, g, b and the ``carried`` columns.
 
     Tiles with a short body give no pixels; ``write_short_tiles`` reports them.
     """
@@ -78,7 +80,7 @@ def pixels_of(tiles: DataFrame) -> DataFrame:
 
     # each pixel is cut from the binary body before the rows multiply, so time grows with the pixels
     t = tiles.where(~_is_short()).select(
-        *CELL_KEYS, "fetched_at", "xmin", "xmax", "ymin", "ymax", "width", "height",
+        *CELL_KEYS, "fetched_at", "xmin", "xmax", "ymin", "ymax", "width", "height", *carried,
         F.inline(F.transform(F.sequence(F.lit(0), n - 1), pixel)),
     )
 
@@ -90,7 +92,7 @@ def pixels_of(tiles: DataFrame) -> DataFrame:
         *CELL_KEYS, "fetched_at", px.alias("px"), py.alias("py"),
         (F.col("xmin") + (px + 0.5) * dx).alias("x"), (F.col("ymax") - (py + 0.5) * dy).alias("y"),
         "r", "g", "b",
-        dx.alias("_dx"), dy.alias("_dy"),
+        dx.alias("_dx"), dy.alias("_dy"), *carried,
     )
 
 
@@ -121,14 +123,20 @@ def area_grids(tiles: DataFrame) -> DataFrame:
 def mosaic_of(tiles: DataFrame) -> DataFrame:
     """Per area, pixels on one grid from the area's origin; later fetches win overlaps
     (ties to larger i, then larger j); uncovered cells give no row."""
+    # a tile learns its area's origin and its place among the area's tiles before its pixels
+    # become rows, so that a pixel is a few numbers and its winner the largest of one column
     origin = area_grids(tiles).select("area_id", F.col("xmin").alias("_ox"), F.col("ymax").alias("_oy"))
-    p = pixels_of(tiles).join(origin, "area_id")
+    keys = ["area_id", "fetched_at", "i", "j"]
+    turn = F.rank().over(Window.partitionBy("area_id").orderBy("fetched_at", "i", "j")).cast("long")
+    turns = tiles.select(*keys).distinct().select(*keys, turn.alias("_turn")).join(origin, "area_id")
+    p = pixels_of(tiles.join(turns, keys), ["_ox", "_oy", "_turn"])
     gx = F.floor((F.col("x") - F.col("_ox")) / F.col("_dx")).cast("int")
     gy = F.floor((F.col("_oy") - F.col("y")) / F.col("_dy")).cast("int")
-    g = p.select("area_id", gx.alias("gx"), gy.alias("gy"), "fetched_at", "i", "j", "r", "g", "b").groupBy(
-        "area_id", "gx", "gy"
-    ).agg(F.max_by(F.struct("r", "g", "b"), F.struct("fetched_at", "i", "j")).alias("_v"))
-    return g.select("area_id", "gx", "gy", "_v.r", "_v.g", "_v.b")
+    colour = F.col("r") * 65536 + F.col("g") * 256 + F.col("b")
+    g = p.select("area_id", gx.alias("gx"), gy.alias("gy"), (F.col("_turn") * 16777216 + colour).alias("_v"))
+    g = g.groupBy("area_id", "gx", "gy").agg(F.max("_v").alias("_v"))
+    byte = lambda shift: F.shiftright("_v", shift).bitwiseAND(F.lit(255)).cast("int")
+    return g.select("area_id", "gx", "gy", byte(16).alias("r"), byte(8).alias("g"), byte(0).alias("b"))
 
 
 def raster_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
