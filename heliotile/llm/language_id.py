@@ -25,8 +25,8 @@ from heliotile.llm.text_hash import span_hashes, word_spans
 LONGEST_WORD, LONGEST_PIECE = 24, 12
 #: Bytes of text that are worked on at once; a longer text is worked on alone.
 CHUNK = 2_000_000
-#: Numbers that the forward recursion over all languages holds at once.
-FORWARD_CELLS = 40_000_000
+#: Numbers that scoring holds at once: those of the forward recursion over all languages, or of the pieces looked up.
+FORWARD_CELLS = 4_000_000
 _NOT_LETTER = np.ones(256, dtype=bool)
 _NOT_LETTER[97:123] = False
 _NOT_LETTER[128:] = False
@@ -119,7 +119,7 @@ def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 
 def word_log_probabilities(pieces: Pieces, probability: np.ndarray, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Log probability of each word (row) in each language, over all segmentations."""
-    step = max(1, FORWARD_CELLS // ((words.shape[1] + 1) * max(1, probability.shape[1])))
+    step = max(1, FORWARD_CELLS // ((words.shape[1] + 1) * max(LONGEST_PIECE, probability.shape[1])))
     if len(words) > step:
         parts = [slice(at, at + step) for at in range(0, len(words), step)]
         return np.concatenate([word_log_probabilities(pieces, probability, words[p], lengths[p]) for p in parts])

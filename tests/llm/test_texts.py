@@ -1,9 +1,11 @@
 """Text operators on small made-up texts: brute force, exact round trips and odd rows."""
 
+import base64
 import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from tokenizers import Tokenizer
 
 from heliotile.llm.bpe import encode_texts
 from heliotile.llm.html_text import extract_main_text, main_text
-from heliotile.llm.language_id import identify, train
+from heliotile.llm.language_id import Pieces, _words, identify, train, word_log_probabilities
 from heliotile.llm.ngram_join import jaccard_groups
 from heliotile.llm.token_cache import count_tokens
 
@@ -172,3 +174,16 @@ def test_rare_languages_are_learned_from_a_large_table(spark):
     model = train(spark.createDataFrame(rows, "text string, language string"), path, sample=20)
     found = identify(spark.createDataFrame([(1, "die katze ist in das haus gegangen", "x"), (2, "the dog went", "x")], SCHEMA), model)
     assert [r.lang_pred for r in found.orderBy("doc_id").collect()] == ["de", "en"]
+
+
+def test_scoring_many_different_words_takes_little_memory():
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    pick = random.Random(4)
+    text = " ".join("".join(pick.choices(letters, k=12)) for _ in range(60_000))
+    pieces = Pieces("\n".join(base64.b64encode(p.encode()).decode() + " 0" for p in [" ", *letters, "ab"]))
+    words, lengths, _, _ = _words([text])
+    tracemalloc.start()
+    found = word_log_probabilities(pieces, np.full((len(pieces.keys), 2), 0.01), words, lengths)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.shape == (len(words), 2) and peak < 100_000_000
