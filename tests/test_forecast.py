@@ -6,6 +6,7 @@ import itertools
 import math
 
 import numpy as np
+import pytest
 
 from heliotile.functions import scoring as SC
 from heliotile.plans import forecast as FC
@@ -114,3 +115,23 @@ def test_gate_search_equals_brute_force(spark):
         assert abs(got[(h, lo, b)][0] - mae) < 1e-9
     best = min(want)
     assert got[(best[1], best[2], best[3])][1] == 1
+
+
+def test_reports_build_the_model_table_once(spark, monkeypatch):
+    table, rows = _history(spark)
+    built = []
+
+    class Inputs:
+        def __init__(self, *_):
+            built.append(self)
+            self.model = self.panel = table
+
+    monkeypatch.setattr("heliotile.plans.inputs.Inputs", Inputs)
+    areas = {year: sum(r[-1] for r in rows if r[1] == year) for year in (2018, 2020, 2022)}
+    timeline = {r.year: r for r in FC.area_timeline(spark, "made-up").collect()}
+    assert len(built) == 1 and sorted(timeline) == list(range(2018, 2026))
+    assert {y: r.actual_area for y, r in timeline.items() if r.actual_area is not None} == areas
+    trajectory = {(r.kind, r.year): r.total_area for r in FC.district_trajectory(spark, "made-up").collect()}
+    assert len(built) == 2
+    expected = {("actual", y): a for y, a in areas.items()} | {("forecast", y): timeline[y].baseline_area for y in (2023, 2024, 2025)}
+    assert trajectory == pytest.approx(expected)
