@@ -117,6 +117,18 @@ def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return rows, lengths, owner, place[word]
 
 
+def _portions(texts: list[str]) -> Iterator[slice]:
+    """Runs of texts that are worked on at once, ``CHUNK`` characters at most unless one text is longer."""
+    at = 0
+    while at < len(texts):
+        stop, size = at, 0
+        while stop < len(texts) and (stop == at or size + len(texts[stop]) <= CHUNK):
+            size += len(texts[stop])
+            stop += 1
+        yield slice(at, stop)
+        at = stop
+
+
 def word_log_probabilities(pieces: Pieces, probability: np.ndarray, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Log probability of each word (row) in each language, over all segmentations."""
     step = max(1, FORWARD_CELLS // ((words.shape[1] + 1) * max(LONGEST_PIECE, probability.shape[1])))
@@ -151,6 +163,26 @@ def expected_pieces(
     return uses
 
 
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of each portion of texts with their number, by language; a word may come again in the next portion."""
+    for batch in batches:
+        languages = np.array(batch.column("language").to_pylist(), dtype=object)
+        texts = np.array(batch.column("text").to_pylist(), dtype=object)
+        for language in sorted(set(languages)):
+            mine = list(texts[languages == language])
+            for part in _portions(mine):
+                words, lengths, _, word = _words(mine[part])
+                spelled = [w[1:n].tobytes() for w, n in zip(words, lengths, strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([language] * len(words), pa.string()),
+                        pa.array(spelled, pa.binary()),
+                        pa.array(np.bincount(word, minlength=len(words)), pa.int64()),
+                    ],
+                    ["language", "word", "n"],
+                )
+
+
 def train(
     labelled: DataFrame, vocabulary_path: str, sample: int = 10_000, rounds: int = 3
 ) -> tuple[list[str], np.ndarray, str]:
@@ -169,23 +201,7 @@ def train(
     place = F.pmod(F.xxhash64(*labelled.columns), F.lit(1_000_000_000)) / 1e9
     chosen = join_small(labelled.withColumn("place", place), sizes, ["language"], "inner").where("place < share")
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            languages = np.array(batch.column("language").to_pylist(), dtype=object)
-            texts = np.array(batch.column("text").to_pylist(), dtype=object)
-            for language in sorted(set(languages)):
-                words, lengths, _, word = _words(list(texts[languages == language]))
-                spelled = [w[1:n].tobytes() for w, n in zip(words, lengths, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([language] * len(words), pa.string()),
-                        pa.array(spelled, pa.binary()),
-                        pa.array(np.bincount(word, minlength=len(words)), pa.int64()),
-                    ],
-                    ["language", "word", "n"],
-                )
-
-    counts = chosen.select("language", "text").mapInArrow(split, "language string, word binary, n long")
+    counts = chosen.select("language", "text").mapInArrow(count_words, "language string, word binary, n long")
     tasks = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # a stated number of partitions, because the rows are few bytes but much work
     counts = checkpointed(counts.repartition(tasks, "word").groupBy("language", "word").agg(F.sum("n").alias("n")))
@@ -239,17 +255,11 @@ def identify(documents: DataFrame, model: tuple[list[str], np.ndarray, str], tex
         for batch in batches:
             texts = [t or "" for t in batch.column("__text").to_pylist()]
             total = np.zeros((len(texts), len(names)))
-            at = 0
-            while at < len(texts) and names:
-                stop, size = at, 0
-                while stop < len(texts) and (stop == at or size + len(texts[stop]) <= CHUNK):
-                    size += len(texts[stop])
-                    stop += 1
-                words, lengths, owner, word = _words(texts[at:stop])
+            for part in _portions(texts) if names else ():
+                words, lengths, owner, word = _words(texts[part])
                 logs = word_log_probabilities(pieces, chance, words, lengths)
                 for k in range(len(names)):
-                    total[at:stop, k] = np.bincount(owner, weights=logs[word, k], minlength=stop - at)
-                at = stop
+                    total[part, k] = np.bincount(owner, weights=logs[word, k], minlength=part.stop - part.start)
             known = np.array([bool(names) and _has_letter(t) for t in texts], dtype=bool)
             best = total.argmax(axis=1) if names else np.zeros(len(texts), dtype=int)
             odds = np.exp(total - total.max(axis=1, keepdims=True)) if names else np.ones((len(texts), 1))

@@ -8,12 +8,13 @@ import time
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from heliotile.llm.bpe import encode_texts
 from heliotile.llm.html_text import extract_main_text, main_text
-from heliotile.llm.language_id import Pieces, _words, identify, train, word_log_probabilities
+from heliotile.llm.language_id import Pieces, _words, count_words, identify, train, word_log_probabilities
 from heliotile.llm.ngram_join import jaccard_groups
 from heliotile.llm.token_cache import count_tokens
 
@@ -187,3 +188,17 @@ def test_scoring_many_different_words_takes_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert found.shape == (len(words), 2) and peak < 100_000_000
+
+
+def test_counting_words_holds_few_texts_at_once():
+    texts = [f"wort{chr(97 + k % 26)} haus " * 900 for k in range(1500)]  # made-up texts of 18 million characters in one batch
+    batch = pa.RecordBatch.from_pydict({"language": ["de"] * len(texts), "text": texts})
+    tracemalloc.start()
+    found = {}
+    for part in count_words(iter([batch])):
+        for word, n in zip(part["word"].to_pylist(), part["n"].to_pylist(), strict=True):
+            found[word] = found.get(word, 0) + n
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[b"haus"] == 1500 * 900 and sum(found.values()) == 2 * 1500 * 900 and len(found) == 27
+    assert peak < 250 * 2**20
