@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +25,9 @@ from heliotile.llm.text_hash import span_hashes, word_spans
 #: Longest word, and longest piece, in bytes; longer runs of letters count as several words.
 LONGEST_WORD, LONGEST_PIECE = 24, 12
 #: Bytes of text that are worked on at once; a longer text is worked on alone.
-CHUNK = 2_000_000
+CHUNK = 500_000
 #: Numbers that scoring holds at once: those of the forward recursion over all languages, or of the pieces looked up.
-FORWARD_CELLS = 4_000_000
+FORWARD_CELLS = 2_000_000
 _NOT_LETTER = np.ones(256, dtype=bool)
 _NOT_LETTER[97:123] = False
 _NOT_LETTER[128:] = False
@@ -117,15 +118,17 @@ def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return rows, lengths, owner, place[word]
 
 
-def _portions(texts: list[str]) -> Iterator[slice]:
-    """Runs of texts that are worked on at once, ``CHUNK`` characters at most unless one text is longer."""
+def _portions(column: pa.Array) -> Iterator[tuple[slice, list[str]]]:
+    """Runs of texts that are worked on at once, ``CHUNK`` bytes at most unless one text is longer.
+
+    Only these texts are held as strings; a null is empty.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
-    while at < len(texts):
-        stop, size = at, 0
-        while stop < len(texts) and (stop == at or size + len(texts[stop]) <= CHUNK):
-            size += len(texts[stop])
-            stop += 1
-        yield slice(at, stop)
+    while at < len(column):
+        before = ends[at - 1] if at else 0
+        stop = max(at + 1, int(np.searchsorted(ends, before + CHUNK, side="right")))
+        yield slice(at, stop), [t or "" for t in column.slice(at, stop - at).to_pylist()]
         at = stop
 
 
@@ -166,12 +169,10 @@ def expected_pieces(
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words of each portion of texts with their number, by language; a word may come again in the next portion."""
     for batch in batches:
-        languages = np.array(batch.column("language").to_pylist(), dtype=object)
-        texts = np.array(batch.column("text").to_pylist(), dtype=object)
-        for language in sorted(set(languages)):
-            mine = list(texts[languages == language])
-            for part in _portions(mine):
-                words, lengths, _, word = _words(mine[part])
+        languages = batch.column("language")
+        for language in sorted(set(languages.to_pylist())):
+            for _, texts in _portions(batch.column("text").filter(pc.equal(languages, language))):
+                words, lengths, _, word = _words(texts)
                 spelled = [w[1:n].tobytes() for w, n in zip(words, lengths, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -253,16 +254,15 @@ def identify(documents: DataFrame, model: tuple[list[str], np.ndarray, str], tex
         names, chance, spelled = shared.value
         pieces = _loaded(spelled)
         for batch in batches:
-            texts = [t or "" for t in batch.column("__text").to_pylist()]
-            total = np.zeros((len(texts), len(names)))
-            for part in _portions(texts) if names else ():
-                words, lengths, owner, word = _words(texts[part])
+            total, known = np.zeros((batch.num_rows, len(names))), np.zeros(batch.num_rows, dtype=bool)
+            for part, texts in _portions(batch.column("__text")) if names else ():
+                words, lengths, owner, word = _words(texts)
                 logs = word_log_probabilities(pieces, chance, words, lengths)
                 for k in range(len(names)):
-                    total[part, k] = np.bincount(owner, weights=logs[word, k], minlength=part.stop - part.start)
-            known = np.array([bool(names) and _has_letter(t) for t in texts], dtype=bool)
-            best = total.argmax(axis=1) if names else np.zeros(len(texts), dtype=int)
-            odds = np.exp(total - total.max(axis=1, keepdims=True)) if names else np.ones((len(texts), 1))
+                    total[part, k] = np.bincount(owner, weights=logs[word, k], minlength=len(texts))
+                known[part] = [_has_letter(t) for t in texts]
+            best = total.argmax(axis=1) if names else np.zeros(batch.num_rows, dtype=int)
+            odds = np.exp(total - total.max(axis=1, keepdims=True)) if names else np.ones((batch.num_rows, 1))
             score = np.where(known, 1 / odds.sum(axis=1), 0.0)
             answer = [names[b] if k else "und" for b, k in zip(best, known, strict=True)]
             yield pa.RecordBatch.from_arrays(

@@ -202,3 +202,14 @@ def test_counting_words_holds_few_texts_at_once():
     tracemalloc.stop()
     assert found[b"haus"] == 1500 * 900 and sum(found.values()) == 2 * 1500 * 900 and len(found) == 27
     assert peak < 250 * 2**20
+
+
+def test_counting_words_holds_a_small_part_of_a_batch():
+    texts = [f"wort{chr(97 + k % 26)} haus " * 900 for k in range(1500)]  # made-up texts of 18 million characters in one batch
+    batch = pa.RecordBatch.from_pydict({"language": ["de"] * len(texts), "text": texts})
+    tracemalloc.start()
+    counted = sum(sum(part["n"].to_pylist()) for part in count_words(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == 2 * 1500 * 900
+    assert peak < 60 * 2**20
