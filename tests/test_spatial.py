@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 
 import numpy as np
 import pandas as pd
@@ -143,6 +144,26 @@ def test_overlap_area_of_concave_and_holed_shapes():
     assert abs(got - 1.81) < 1e-9
 
 
+def test_crowded_edges_are_counted_where_they_lie(spark):
+    # 99 edges begin in one cell and one lies far away
+    edges = spark.createDataFrame([(k / 100, 0.0) for k in range(99)] + [(500.0, 500.0)], "x1 double, y1 double")
+    assert S._crowding(edges, 10.0) == (99 * 99 + 1) / 100
+
+
+def test_overlap_of_many_pairs_takes_little_time():
+    # squares of side 2 in a row, each with a diamond about its upper right corner: a quarter of it is inside
+    n, side, tip = 20_000, np.array([0.0, 2.0, 2.0, 0.0]), np.array([1.0, 0.0, -1.0, 0.0])
+    east = 690_000.0 + 5 * np.arange(n)
+    lists = [
+        [side + e for e in east], [np.roll(side, -1) + 5_400_000.0] * n,
+        [tip + e + 2 for e in east], [np.roll(tip, 1) + 5_400_002.0] * n, [[4]] * n, [[0]] * n,
+    ]
+    start = time.process_time()
+    got = overlap_batch(*(pd.Series(c) for c in lists))
+    assert time.process_time() - start < 1.5
+    assert np.allclose(got, 0.5, atol=1e-9)
+
+
 def test_polygon_area_and_centroid_columns(spark):
     df = _layer_df(spark)
     out = {r["fid"]: r for r in df.select("fid", G.geom_area_centroid("geom").alias("a")).select("fid", "a.*").collect()}
